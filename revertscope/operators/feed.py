@@ -60,9 +60,12 @@ def dedupe_changes(changes: DataFrame, keep: str = "first") -> DataFrame:
     schemas.require_columns(changes, schemas.CHANGE_COLUMNS, "dedupe_changes")
     row = F.struct(*[changes[c] for c in schemas.CHANGE_COLUMNS])
     pick = F.min_by if keep == "first" else F.max_by
+    # Copies landed at the same instant are told apart by their whole row, so
+    # the pick does not depend on partitioning.
+    order = F.struct(changes["received_at"], row)
     return (
         changes.groupBy("rcid")
-        .agg(pick(row, changes["received_at"]).alias("_row"), F.count(F.lit(1)).alias("copies"))
+        .agg(pick(row, order).alias("_row"), F.count(F.lit(1)).alias("copies"))
         .select(*[F.col(f"_row.{c}").alias(c) for c in schemas.CHANGE_COLUMNS], "copies")
     )
 
@@ -241,3 +244,65 @@ def latest_changes(changes: DataFrame, n: int = 50) -> DataFrame:
         "comment",
         "tags",
     )
+
+
+# DuckDB statements of what the feed queries return, over a view named
+# recent_changes; independent checks of the Spark plans. The fragments spell
+# out the strict timestamp form, the default keyword sets and the bot rule.
+def _sql_any(expr: str, words: Sequence[str]) -> str:
+    return "(" + " OR ".join(f"contains({expr}, '{w}')" for w in words) + ")"
+
+
+SQL_FEED_TS = (
+    "(CASE WHEN regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z') "
+    "THEN try_strptime(timestamp, '%Y-%m-%dT%H:%M:%SZ') END)"
+)
+SQL_BY_TAG = (
+    "(len(list_filter(coalesce(tags, []), lambda t: coalesce("
+    + _sql_any("lower(t)", kw.TAG_KEYWORDS)
+    + ", false))) > 0)"
+)
+SQL_BY_SUMMARY = _sql_any("lower(coalesce(comment, ''))", kw.SUMMARY_KEYWORDS)
+SQL_VANDAL_WORDS = _sql_any("lower(coalesce(comment, ''))", kw.VANDALISM_KEYWORDS)
+SQL_IS_REVERT = f"({SQL_BY_TAG} OR {SQL_BY_SUMMARY})"
+SQL_IS_VANDALISM_REVERT = f"({SQL_IS_REVERT} AND {SQL_VANDAL_WORDS})"
+SQL_NOT_BOT = "(bot IS NULL OR bot = 'false')"
+SQL_DEDUPED = """(SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY rcid ORDER BY received_at) AS _rn,
+         count(*) OVER (PARTITION BY rcid) AS copies
+  FROM recent_changes) WHERE _rn = 1)"""
+# The change set behind the feed statistics.
+SQL_ANALYSIS_CHANGES = f"""(SELECT *, {SQL_FEED_TS} AS ts, CAST({SQL_FEED_TS} AS DATE) AS day,
+  {SQL_IS_REVERT} AS is_revert, {SQL_IS_VANDALISM_REVERT} AS is_vandalism_revert
+  FROM {SQL_DEDUPED} WHERE {SQL_FEED_TS} IS NOT NULL AND ns = 0 AND {SQL_NOT_BOT})"""
+
+FILTER_NAMESPACE_SQL = "SELECT * FROM recent_changes WHERE ns = 0"
+FILTER_BOTS_SQL = f"SELECT * FROM recent_changes WHERE {SQL_NOT_BOT}"
+PARSE_TIMESTAMPS_SQL = f"""SELECT rcid, received_at, timestamp, {SQL_FEED_TS} AS ts, {SQL_FEED_TS} IS NOT NULL AS usable
+FROM recent_changes"""
+DEDUPE_CHANGES_SQL = f"SELECT * FROM {SQL_DEDUPED}"
+CLASSIFY_CHANGES_SQL = f"""SELECT rcid, received_at, title AS article, "user", revid, old_revid, timestamp, comment, tags,
+  {SQL_IS_REVERT} AS is_revert, {SQL_IS_VANDALISM_REVERT} AS is_vandalism_revert
+FROM recent_changes"""
+REVERT_SIGNAL_BREAKDOWN_SQL = f"""SELECT rcid, received_at, {SQL_BY_TAG} AS by_tag, {SQL_BY_SUMMARY} AS by_summary,
+  {SQL_VANDAL_WORDS} AS vandal_words,
+  list_filter(coalesce(tags, []), lambda t: coalesce({_sql_any("lower(t)", kw.TAG_KEYWORDS)}, false))[1] AS matched_tag
+FROM recent_changes"""
+EXTRACT_REVERTS_SQL = f"""SELECT title AS article, "user", revid, old_revid, {SQL_FEED_TS} AS timestamp,
+  {SQL_IS_VANDALISM_REVERT} AS is_vandalism, comment
+FROM recent_changes
+WHERE ns = 0 AND {SQL_NOT_BOT} AND {SQL_IS_REVERT} AND {SQL_FEED_TS} IS NOT NULL"""
+QUARANTINE_BAD_CHANGES_SQL = f"""SELECT rcid, received_at,
+  CASE WHEN {SQL_FEED_TS} IS NULL THEN 'bad_timestamp'
+       WHEN type IN ('edit', 'new') AND revid = 0 THEN 'missing_revid'
+       WHEN regexp_full_match(coalesce(title, ''), '\\s*') THEN 'missing_title' END AS reason,
+  timestamp
+FROM recent_changes
+WHERE {SQL_FEED_TS} IS NULL OR (type IN ('edit', 'new') AND revid = 0) OR regexp_full_match(coalesce(title, ''), '\\s*')"""
+LATEST_CHANGES_SQL = f"""WITH c AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY rcid ORDER BY received_at DESC) AS rn
+                 FROM recent_changes WHERE ns = 0 AND {SQL_NOT_BOT} AND {SQL_FEED_TS} IS NOT NULL)
+  WHERE rn = 1)
+SELECT CAST(row_number() OVER (ORDER BY {SQL_FEED_TS} DESC, revid DESC, rcid DESC) AS INT) AS rank,
+       rcid, title, "user", revid, old_revid, {SQL_FEED_TS} AS timestamp, comment, tags
+FROM c ORDER BY rank LIMIT 50"""

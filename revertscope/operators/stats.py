@@ -22,6 +22,7 @@ from revertscope.operators.feed import (
     qualifying_reverts,
     with_revert_flags,
 )
+from revertscope.operators import feed as feed_sql
 from revertscope.operators.timeline import sequence_in_key
 
 
@@ -419,3 +420,82 @@ def poll_gaps(scanned: DataFrame) -> DataFrame:
             "gap_seconds"
         ),
     )
+
+
+# DuckDB statements of what the summaries return, over views named after the
+# landed tables; independent checks of the Spark plans.
+_SQL_COUNTABLE = "(SELECT * FROM revert_events WHERE is_vandalism = FALSE AND timestamp IS NOT NULL)"
+_SQL_CH = feed_sql.SQL_ANALYSIS_CHANGES
+_SQL_TS = feed_sql.SQL_FEED_TS
+_SQL_BOT = "(bot IS NOT NULL AND bot <> 'false')"
+
+ARTICLE_REVERT_DAILY_SQL = f"""SELECT title AS article, day, count(*) AS edits, count(*) FILTER (is_revert) AS reverts,
+  count(*) FILTER (is_vandalism_revert) AS vandalism_reverts
+FROM {_SQL_CH} WHERE type IN ('edit', 'new') GROUP BY 1, 2"""
+ARTICLE_REVERT_RATES_SQL = f"""SELECT title AS article, count(*) AS edits, count(*) FILTER (is_revert) AS reverts,
+  CAST(count(*) FILTER (is_revert) AS DOUBLE) / count(*) AS revert_share, count(DISTINCT "user") AS editors,
+  count(DISTINCT "user") FILTER (is_revert) AS reverters
+FROM {_SQL_CH} WHERE type IN ('edit', 'new') GROUP BY 1"""
+EDITOR_REVERT_PROFILE_SQL = f"""SELECT "user", count(*) AS edits, count(*) FILTER (is_revert) AS reverts,
+  count(*) FILTER (is_vandalism_revert) AS vandalism_reverts, count(DISTINCT title) AS articles,
+  min(ts) AS first_edit, max(ts) AS last_edit
+FROM {_SQL_CH} WHERE type IN ('edit', 'new') AND "user" IS NOT NULL GROUP BY 1"""
+TAG_FREQUENCY_SQL = f"""SELECT tag, count(*) AS changes, count(*) FILTER (r) AS revert_changes
+FROM (SELECT unnest(list_distinct(tags)) AS tag, {feed_sql.SQL_IS_REVERT} AS r FROM {feed_sql.SQL_DEDUPED})
+WHERE tag IS NOT NULL GROUP BY 1"""
+KEYWORD_HIT_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS keyword_set, '{w}' AS keyword, count(*) FILTER ("
+    + (
+        f"len(list_filter(coalesce(tags, []), lambda t: coalesce(contains(lower(t), '{w}'), false))) > 0"
+        if name == "tag"
+        else f"contains(lower(coalesce(comment, '')), '{w}')"
+    )
+    + f") AS matches FROM {feed_sql.SQL_DEDUPED}"
+    for name, words in (("tag", kw.TAG_KEYWORDS), ("summary", kw.SUMMARY_KEYWORDS), ("vandalism", kw.VANDALISM_KEYWORDS))
+    for w in words
+)
+NAMESPACE_TYPE_BREAKDOWN_SQL = f"""SELECT ns, type, {_SQL_BOT} AS is_bot, count(*) AS "rows", count(DISTINCT rcid) AS changes
+FROM recent_changes GROUP BY 1, 2, 3"""
+BOT_EDIT_SHARE_DAILY_SQL = f"""SELECT CAST({_SQL_TS} AS DATE) AS day, count(*) AS edits, count(*) FILTER ({_SQL_BOT}) AS bot_edits,
+  CAST(count(*) FILTER ({_SQL_BOT}) AS DOUBLE) / count(*) AS bot_share
+FROM {feed_sql.SQL_DEDUPED} WHERE {_SQL_TS} IS NOT NULL AND ns = 0 AND type IN ('edit', 'new') GROUP BY 1"""
+ANONYMOUS_REVERT_SHARE_SQL = f"""SELECT day, count(*) AS reverts, count(*) FILTER (anon IS NOT NULL) AS anon_reverts,
+  count(*) FILTER ("user" IS NULL) AS hidden_user_reverts
+FROM {_SQL_CH} WHERE is_revert GROUP BY 1"""
+LATE_ARRIVALS_DAILY_SQL = f"""SELECT CAST(received_at AS DATE) AS received_day, count(*) AS "rows",
+  count(*) FILTER (epoch_us(received_at) - epoch_us({_SQL_TS}) > 3600000000) AS late_rows,
+  CAST(floor(max(epoch_us(received_at) - epoch_us({_SQL_TS})) / 1000000) AS BIGINT) AS max_lag_seconds
+FROM recent_changes WHERE {_SQL_TS} IS NOT NULL GROUP BY 1"""
+NAME_VARIANT_GROUPS_SQL = """WITH v AS (
+  SELECT 'title' AS kind, title AS raw, count(*) AS n FROM recent_changes WHERE title IS NOT NULL GROUP BY 2
+  UNION ALL
+  SELECT 'user', "user", count(*) FROM recent_changes WHERE "user" IS NOT NULL GROUP BY 2)
+SELECT kind, lower(regexp_replace(replace(raw, '_', ' '), '^\\s+|\\s+$', '', 'g')) AS normal_form,
+       count(*) AS variants, sum(n) AS "rows"
+FROM v GROUP BY 1, 2 HAVING count(*) >= 2"""
+TOP_REVERTED_ARTICLES_SQL = f"""SELECT week, CAST(rk AS INT) AS rank, article, reverts FROM (
+  SELECT week, article, reverts, row_number() OVER (PARTITION BY week ORDER BY reverts DESC, article) AS rk
+  FROM (SELECT CAST(date_trunc('week', timestamp) AS DATE) AS week, article, count(*) AS reverts
+        FROM {_SQL_COUNTABLE} WHERE article IS NOT NULL GROUP BY 1, 2))
+WHERE rk <= 10"""
+TOP_REVERTERS_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY reverts DESC, "user") AS INT) AS rank, "user", reverts, articles
+FROM (SELECT "user", count(*) AS reverts, count(DISTINCT article) AS articles
+      FROM {_SQL_COUNTABLE} WHERE "user" IS NOT NULL GROUP BY 1)
+ORDER BY rank LIMIT 20"""
+HISTORY_DUPLICATE_REVIDS_SQL = """SELECT revid, count(*) AS copies,
+  count(DISTINCT (article, "user", revid, old_revid, timestamp, is_vandalism, comment)) AS variants
+FROM revert_events WHERE revid IS NOT NULL GROUP BY 1 HAVING count(*) > 1"""
+FORMAT_TIMESTAMPS_SQL = "SELECT revid, timestamp, strftime(timestamp, '%Y-%m-%d %H:%M:%S (UTC)') AS text FROM revert_events"
+HEAVY_HITTER_ARTICLES_SQL = """SELECT title, CAST(n AS DOUBLE) AS est_count
+FROM (SELECT title, count(*) AS n FROM recent_changes GROUP BY 1)
+WHERE n >= 0.01 * (SELECT count(*) FROM recent_changes)"""
+_SQL_DEDUPED_REVERTS = f"""(SELECT rcid, title, revid, "user", {_SQL_TS} AS ts, old_revid FROM {feed_sql.SQL_DEDUPED}
+  WHERE ns = 0 AND {feed_sql.SQL_NOT_BOT} AND {feed_sql.SQL_IS_REVERT} AND {_SQL_TS} IS NOT NULL)"""
+# The trailing week as a correlated sum, a different method from the window it checks.
+REVERT_SPIKE_ALERTS_SQL = f"""WITH h AS (
+  SELECT title AS article, date_trunc('hour', ts) AS hour, count(*) AS reverts FROM {_SQL_DEDUPED_REVERTS} GROUP BY 1, 2),
+b AS (
+  SELECT h.*, coalesce((SELECT sum(x.reverts) FROM h x WHERE x.article = h.article
+                        AND x.hour >= h.hour - INTERVAL 168 HOUR AND x.hour < h.hour), 0) / 168.0 AS baseline
+  FROM h)
+SELECT article, hour, reverts, baseline FROM b WHERE reverts >= 5 AND reverts >= 5 * baseline"""

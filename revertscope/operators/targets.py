@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from revertscope import schemas
 from revertscope.functions.timestamps import epoch_micros, parse_feed_timestamp
+from revertscope.operators import feed as feed_sql
 from revertscope.operators.feed import EDIT_TYPES, as_revert_rows, dedupe_changes, qualifying_reverts
 
 
@@ -176,3 +177,44 @@ def missing_parent_revisions(recent_changes: DataFrame, history: DataFrame) -> D
         .agg(F.count(F.lit(1)).alias("reverts"), F.count(F.when(missing, 1)).alias("missing_parents"))
         .where(F.col("missing_parents") > 0)
     )
+
+
+# DuckDB statements of who reverted whom, over views named after the landed
+# tables; independent checks of the Spark plans.
+_SQL_TS = feed_sql.SQL_FEED_TS
+_SQL_REVERTS = f"""(SELECT rcid, title, revid, "user", {_SQL_TS} AS ts, old_revid FROM {feed_sql.SQL_DEDUPED}
+  WHERE ns = 0 AND {feed_sql.SQL_NOT_BOT} AND {feed_sql.SQL_IS_REVERT} AND {_SQL_TS} IS NOT NULL)"""
+_SQL_PARENTS = f"""(SELECT revid AS p_revid, "user" AS p_user, {_SQL_TS} AS p_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY revid ORDER BY CASE WHEN type IN ('edit', 'new') THEN 0 ELSE 1 END, rcid) AS rn
+  FROM {feed_sql.SQL_DEDUPED} WHERE revid <> 0) WHERE rn = 1)"""
+REVERT_TARGETS_SQL = f"""SELECT r.title AS article, r.revid, r."user" AS reverter, p.p_user AS reverted_user, r.ts AS timestamp,
+  p.p_ts AS parent_timestamp, coalesce(r."user" = p.p_user, false) AS self_revert
+FROM {_SQL_REVERTS} r JOIN {_SQL_PARENTS} p ON r.old_revid = p.p_revid
+WHERE r.old_revid <> 0"""
+REVERT_GRAPH_EDGES_SQL = f"""SELECT reverter, reverted_user, count(*) AS reverts, count(DISTINCT article) AS articles,
+  min(timestamp) AS first_time, max(timestamp) AS last_time
+FROM ({REVERT_TARGETS_SQL})
+WHERE reverter IS NOT NULL AND reverted_user IS NOT NULL AND reverter <> reverted_user GROUP BY 1, 2"""
+DIRECT_MUTUAL_REVERTS_SQL = f"""SELECT article, least(reverter, reverted_user) AS user_a, greatest(reverter, reverted_user) AS user_b,
+  count(*) FILTER (reverter < reverted_user) AS a_reverted_b, count(*) FILTER (reverter > reverted_user) AS b_reverted_a,
+  max(timestamp) AS last_time
+FROM ({REVERT_TARGETS_SQL})
+WHERE reverter IS NOT NULL AND reverted_user IS NOT NULL AND NOT self_revert
+GROUP BY 1, 2, 3
+HAVING count(*) FILTER (reverter < reverted_user) >= 2 AND count(*) FILTER (reverter > reverted_user) >= 2"""
+SELF_REVERTS_SQL = f"""SELECT reverter AS "user", count(*) AS self_reverts, count(DISTINCT article) AS articles
+FROM ({REVERT_TARGETS_SQL}) WHERE self_revert GROUP BY 1"""
+REVERT_LATENCY_SQL = f"""WITH t AS (
+  SELECT article, CAST(floor((epoch_us(timestamp) - epoch_us(parent_timestamp)) / 1000000) AS BIGINT) AS lat
+  FROM ({REVERT_TARGETS_SQL}) WHERE parent_timestamp IS NOT NULL AND timestamp >= parent_timestamp)
+SELECT article, count(*) AS reverts, CAST(quantile_disc(lat, 0.5) AS BIGINT) AS median_seconds, max(lat) AS max_seconds,
+  count(*) FILTER (lat < 60) AS under_minute
+FROM t GROUP BY 1"""
+MISSING_PARENT_REVISIONS_SQL = f"""WITH r AS (
+  SELECT article, old_revid FROM revert_events
+  UNION ALL SELECT article, old_revid FROM ({feed_sql.EXTRACT_REVERTS_SQL})),
+k AS (SELECT revid FROM recent_changes WHERE revid <> 0
+      UNION SELECT revid FROM revert_events WHERE revid IS NOT NULL AND revid <> 0)
+SELECT article, count(*) AS reverts,
+  count(*) FILTER (old_revid IS NOT NULL AND old_revid <> 0 AND old_revid NOT IN (SELECT revid FROM k)) AS missing_parents
+FROM r WHERE article IS NOT NULL GROUP BY 1 HAVING missing_parents > 0"""
