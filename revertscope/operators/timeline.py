@@ -125,16 +125,30 @@ def rolling_count(
 
     Both ends are inclusive; the row itself and rows at the same instant count.
     Buckets are ``window_micros`` wide and each row is also copied, as a
-    context row, into the following bucket, so every frame lies inside one
-    ``(key, bucket)`` partition.
+    context row holding only key and time, into the following bucket, so every
+    frame lies inside one ``(key, bucket)`` partition.
     """
     if window_micros <= 0:
         raise ValueError("window_micros must be positive")
+    payload = list(df.columns)
     df, kcols = _null_safe_keys(df, keys)
     df = df.withColumn("_us", epoch_micros(F.col(ts)))
-    df = df.withColumn("_b", F.floor(F.col("_us") / F.lit(window_micros))).withColumn("_real", F.lit(True))
-    context = df.select(*kcols, "_us", (F.col("_b") + 1).alias("_b"), F.lit(False).alias("_real"))
-    both = df.unionByName(context, allowMissingColumns=True)
+    b = F.floor(F.col("_us") / F.lit(window_micros))
+    # One scan: every row is emitted as itself and as a context copy for the
+    # next bucket; the copy keeps only the key and the time.
+    copies = F.explode(
+        F.array(
+            F.struct(b.alias("b"), F.lit(True).alias("real")),
+            F.struct((b + 1).alias("b"), F.lit(False).alias("real")),
+        )
+    ).alias("_e")
+    both = df.select(*payload, *kcols, "_us", copies).select(
+        *[F.when(F.col("_e.real"), F.col(c)).alias(c) for c in payload],
+        *kcols,
+        "_us",
+        F.col("_e.b").alias("_b"),
+        F.col("_e.real").alias("_real"),
+    )
     w = Window.partitionBy(*kcols, "_b").orderBy("_us").rangeBetween(-window_micros, 0)
     out = both.withColumn(name, F.count(F.lit(1)).over(w)).where(F.col("_real"))
     helper = [c for c in out.columns if c.startswith("_")]
