@@ -23,6 +23,7 @@ from revertscope.operators.feed import (
     with_revert_flags,
 )
 from revertscope.operators import feed as feed_sql
+from revertscope.sources import responses as responses_sql
 from revertscope.operators.timeline import sequence_in_key
 
 
@@ -371,26 +372,27 @@ def response_status_daily(validated: DataFrame) -> DataFrame:
     )
 
 
-def poll_overlap(validated: DataFrame, scanned: DataFrame) -> DataFrame:
+def poll_overlap(scanned: DataFrame) -> DataFrame:
     """Per ok response: its changes, how many an earlier response already returned.
 
-    Responses are ordered by (requested_at, response_id). The first response of
-    each rcid is found by one aggregate, so no response is compared with all
-    earlier ones.
+    ``scanned`` is the outer scan (an ok response with no changes gives one
+    row with NULL position). Responses are ordered by (requested_at,
+    response_id); the first response of each rcid comes from one aggregate, so
+    no response is compared with all earlier ones.
     """
     order = F.struct("requested_at", "response_id")
     first = scanned.where(F.col("rcid").isNotNull()).groupBy("rcid").agg(F.min(order).alias("_first"))
     el = scanned.join(first, "rcid", "left")
     repeated = F.col("_first").isNotNull() & (order > F.col("_first"))
-    per = el.groupBy("response_id").agg(F.count(F.lit(1)).alias("_n"), _count_if(repeated).alias("_rep"))
-    ok = validated.where(F.col("status") == "ok").select("response_id", "requested_at")
-    out = ok.join(per, "response_id", "left")
-    return out.select(
+    per = el.groupBy("response_id", "requested_at").agg(
+        F.count("position").alias("changes"), _count_if(F.col("position").isNotNull() & repeated).alias("repeated")
+    )
+    return per.select(
         "response_id",
         "requested_at",
-        F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("changes"),
-        F.coalesce(F.col("_rep"), F.lit(0)).cast("long").alias("repeated"),
-        (F.coalesce(F.col("_n"), F.lit(0)) - F.coalesce(F.col("_rep"), F.lit(0))).cast("long").alias("new_changes"),
+        F.col("changes").cast("long"),
+        F.col("repeated").cast("long"),
+        (F.col("changes") - F.col("repeated")).cast("long").alias("new_changes"),
     )
 
 
@@ -499,3 +501,23 @@ b AS (
                         AND x.hour >= h.hour - INTERVAL 168 HOUR AND x.hour < h.hour), 0) / 168.0 AS baseline
   FROM h)
 SELECT article, hour, reverts, baseline FROM b WHERE reverts >= 5 AND reverts >= 5 * baseline"""
+
+RESPONSE_STATUS_DAILY_SQL = f"""SELECT CAST(r.requested_at AS DATE) AS day, v.status, count(*) AS responses, sum(v.changes) AS changes
+FROM ({responses_sql.VALIDATE_RESPONSES_SQL}) v JOIN rc_responses r USING (response_id) GROUP BY 1, 2"""
+_SQL_TS_TEXT = "(CASE WHEN regexp_full_match(ts_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z') THEN try_strptime(ts_text, '%Y-%m-%dT%H:%M:%SZ') END)"
+POLL_GAPS_SQL = f"""WITH s AS (SELECT response_id, requested_at, min(t) AS first_ts, max(t) AS last_ts FROM (
+    SELECT response_id, requested_at, {_SQL_TS_TEXT} AS t FROM (SELECT response_id, requested_at, json_extract_string(e, '$.timestamp') AS ts_text FROM {responses_sql.SQL_RESPONSE_ELEMENTS}))
+  WHERE t IS NOT NULL GROUP BY 1, 2),
+o AS (SELECT *, lag(response_id) OVER w AS prev_id, lag(last_ts) OVER w AS prev_last FROM s WINDOW w AS (ORDER BY requested_at, response_id))
+SELECT prev_id AS prev_response_id, response_id AS next_response_id, prev_last AS gap_start, first_ts AS gap_end,
+  CAST((epoch_us(first_ts) - epoch_us(prev_last)) / 1000000 AS BIGINT) AS gap_seconds
+FROM o WHERE prev_id IS NOT NULL AND first_ts > prev_last"""
+POLL_OVERLAP_SQL = """WITH r AS (SELECT response_id, requested_at, try(json(body)) AS j FROM rc_responses WHERE body IS NOT NULL),
+ok AS (SELECT * FROM r WHERE j IS NOT NULL AND json_type(j, '$.query.recentchanges') = 'ARRAY'),
+el AS (SELECT response_id, requested_at, CAST(json_extract(e.unnest, '$.rcid') AS BIGINT) AS rcid
+       FROM ok, unnest(CAST(json_extract(j, '$.query.recentchanges') AS JSON[])) AS e),
+f AS (SELECT rcid, min((requested_at, response_id)) AS fst FROM el WHERE rcid IS NOT NULL GROUP BY 1),
+c AS (SELECT el.response_id, count(*) AS n, count(*) FILTER (f.fst IS NOT NULL AND (el.requested_at, el.response_id) > f.fst) AS rep
+      FROM el LEFT JOIN f USING (rcid) GROUP BY 1)
+SELECT ok.response_id, ok.requested_at, coalesce(n, 0) AS changes, coalesce(rep, 0) AS repeated, coalesce(n, 0) - coalesce(rep, 0) AS new_changes
+FROM ok LEFT JOIN c USING (response_id)"""

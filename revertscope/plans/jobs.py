@@ -287,9 +287,7 @@ def poll_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def poll_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
-    responses = read_rc_responses(spark, base_dir)
-    validated = _validate(responses).join(responses.select("response_id", "requested_at"), "response_id")
-    return stats.poll_overlap(validated, _scan(responses, keep_columns=("requested_at",)))
+    return stats.poll_overlap(_scan(read_rc_responses(spark, base_dir), keep_columns=("requested_at",), keep_empty=True))
 
 
 def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 
 from revertscope.operators import feed, history, mutual, stats, targets
 from revertscope.plans import jobs
+from revertscope.sources import responses
 from tests.helpers import bag
 
 TABLES = ("recent_changes", "rc_responses", "revert_events")
@@ -49,6 +50,11 @@ FEED_SQL = {
     "name_variant_groups": stats.NAME_VARIANT_GROUPS_SQL,
     "heavy_hitter_articles": stats.HEAVY_HITTER_ARTICLES_SQL,
     "missing_parent_revisions": targets.MISSING_PARENT_REVISIONS_SQL,
+    "validate_responses": responses.VALIDATE_RESPONSES_SQL,
+    "scan_responses": responses.SCAN_RESPONSES_SQL,
+    "response_status_daily": stats.RESPONSE_STATUS_DAILY_SQL,
+    "poll_gaps": stats.POLL_GAPS_SQL,
+    "poll_overlap": stats.POLL_OVERLAP_SQL,
 }
 # These read one row per rcid; on the odd copy several copies land at the
 # same instant with different contents, and either pick is correct.
