@@ -58,14 +58,13 @@ def dedupe_changes(changes: DataFrame, keep: str = "first") -> DataFrame:
     so each rcid's copies are combined before the shuffle.
     """
     schemas.require_columns(changes, schemas.CHANGE_COLUMNS, "dedupe_changes")
-    row = F.struct(*[changes[c] for c in schemas.CHANGE_COLUMNS])
-    pick = F.min_by if keep == "first" else F.max_by
-    # Copies landed at the same instant are told apart by their whole row, so
-    # the pick does not depend on partitioning.
-    order = F.struct(changes["received_at"], row)
+    # Ordering by landing time first and then by the whole row makes the pick
+    # among copies landed at the same instant independent of partitioning.
+    row = F.struct(changes["received_at"].alias("_landed"), *[changes[c] for c in schemas.CHANGE_COLUMNS])
+    pick = F.min if keep == "first" else F.max
     return (
         changes.groupBy("rcid")
-        .agg(pick(row, order).alias("_row"), F.count(F.lit(1)).alias("copies"))
+        .agg(pick(row).alias("_row"), F.count(F.lit(1)).alias("copies"))
         .select(*[F.col(f"_row.{c}").alias(c) for c in schemas.CHANGE_COLUMNS], "copies")
     )
 
