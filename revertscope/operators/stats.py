@@ -320,12 +320,18 @@ def user_conflict_summary(countable: DataFrame, three_cases: DataFrame, mutual_c
 # ---------------------------------------------------------------- approximate
 
 
-def approx_distinct_reverters(countable: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per article: HyperLogLog++ estimate of its distinct reverting editors."""
+def approx_distinct_reverters(countable: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Per article: estimated distinct reverting editors, from an HLL sketch.
+
+    The DataSketches HLL sketch keeps exact coupon lists while a set is small
+    and a fixed 2^lg_k-register array beyond (about 1.6% relative error at
+    lg_k 12), so memory per article is bounded and small sets count exactly.
+    Sketches merge across partitions, so the aggregate is partial map-side.
+    """
     return (
         countable.where(F.col("article").isNotNull())
         .groupBy("article")
-        .agg(F.approx_count_distinct("user", rsd).cast("double").alias("reverters"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user", lg_k)).cast("double").alias("reverters"))
     )
 
 
@@ -354,11 +360,11 @@ def heavy_hitter_articles(recent_changes: DataFrame, share: float = 0.01) -> Dat
     return counts.where(F.col("n") >= F.lit(share * total)).select("title", F.col("n").cast("double").alias("est_count"))
 
 
-def approx_daily_distinct_editors(recent_changes: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per UTC day of usable edit times: estimated distinct editor names."""
+def approx_daily_distinct_editors(recent_changes: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per UTC day of usable edit times: estimated distinct editor names (HLL sketch)."""
     df = recent_changes.withColumn("ts", parse_feed_timestamp(F.col("timestamp"))).where(F.col("ts").isNotNull())
     return df.groupBy(F.to_date("ts").alias("day")).agg(
-        F.approx_count_distinct("user", rsd).cast("double").alias("editors")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user", lg_k)).cast("double").alias("editors")
     )
 
 
