@@ -199,6 +199,26 @@ GROUP BY article, "user"
 HAVING MAX(revert_count_24h) >= 3
 """
 
+
+def three_revert_cases_sql(source: str) -> str:
+    """The three-revert statement over any relation with the history columns."""
+    return THREE_REVERT_CASES_SQL.replace("FROM revert_events", f"FROM ({source})")
+
+
+CONSOLIDATED_BURST_HISTOGRAM_SQL = f"""
+SELECT raw_revert_count, COUNT(*) AS actions, COUNT(*) * raw_revert_count AS reverts
+FROM ({CONSOLIDATE_REVERTS_SQL}) GROUP BY raw_revert_count
+"""
+
+REVERT_GAP_HISTOGRAM_SQL = f"""
+WITH g AS (SELECT (epoch_us(timestamp) - epoch_us(prev_timestamp)) / 1000000.0 AS gap
+           FROM ({PREVIOUS_REVERT_SQL}) WHERE prev_timestamp IS NOT NULL)
+SELECT CASE WHEN gap = 0 THEN '0' WHEN gap <= 300 THEN '<=5m' WHEN gap <= 3600 THEN '<=1h'
+            WHEN gap <= 86400 THEN '<=24h' WHEN gap <= 604800 THEN '<=7d' ELSE '>7d' END AS bucket,
+       COUNT(*) AS gaps
+FROM g GROUP BY 1
+"""
+
 THREE_REVERT_CASES_CONSOLIDATED_SQL = f"""
 WITH a AS ({CONSOLIDATE_REVERTS_SQL}),
 r AS (

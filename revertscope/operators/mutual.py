@@ -67,7 +67,7 @@ def revert_pairs(countable: DataFrame, window_hours: float = DEFAULT_WINDOW_HOUR
 def pair_stats(countable: DataFrame, window_hours: float = DEFAULT_WINDOW_HOURS) -> DataFrame:
     """Per article and editor pair: the number of revert pairs and the last one.
 
-    Both counts equal the pair count, as in the reference behaviour. Identical
+    Both counts equal the pair count: every pair counts once for each editor. Identical
     ``(article, user, timestamp)`` rows are first collapsed into a weight, so
     repeated rows cost one join row and the pair count is a sum of products.
     """
@@ -183,6 +183,11 @@ MUTUAL_REVERT_CASES_SQL = f"""
 SELECT * FROM ({PAIR_STATS_SQL}) WHERE reverts_user_a >= 2 AND reverts_user_b >= 2
 """
 
+
+def mutual_revert_cases_sql(source: str) -> str:
+    """The mutual-revert statement over any relation with the history columns."""
+    return MUTUAL_REVERT_CASES_SQL.replace("FROM revert_events", f"FROM ({source})")
+
 MUTUAL_REVERT_CASES_PER_USER_SQL = f"""
 SELECT article, user_a, user_b, COUNT(DISTINCT revid_a) AS reverts_user_a,
        COUNT(DISTINCT revid_b) AS reverts_user_b, MAX(GREATEST(ts_a, ts_b)) AS last_interaction

@@ -23,6 +23,8 @@ from revertscope.operators.feed import (
     with_revert_flags,
 )
 from revertscope.operators import feed as feed_sql
+from revertscope.operators import history as history_sql
+from revertscope.operators import mutual as mutual_sql
 from revertscope.sources import responses as responses_sql
 from revertscope.operators.timeline import sequence_in_key
 
@@ -527,3 +529,26 @@ c AS (SELECT el.response_id, count(*) AS n, count(*) FILTER (f.fst IS NOT NULL A
       FROM el LEFT JOIN f USING (rcid) GROUP BY 1)
 SELECT ok.response_id, ok.requested_at, coalesce(n, 0) AS changes, coalesce(rep, 0) AS repeated, coalesce(n, 0) - coalesce(rep, 0) AS new_changes
 FROM ok LEFT JOIN c USING (response_id)"""
+
+_SQL_THREE = history_sql.THREE_REVERT_CASES_SQL
+_SQL_MUTUAL = mutual_sql.MUTUAL_REVERT_CASES_SQL
+ARTICLE_CONFLICT_SUMMARY_SQL = f"""WITH base AS (
+  SELECT article, count(*) AS countable_reverts, count(DISTINCT "user") AS reverters, max(timestamp) AS last_revert_time
+  FROM {_SQL_COUNTABLE} WHERE article IS NOT NULL GROUP BY 1),
+t AS (SELECT article, count(*) AS n FROM ({_SQL_THREE}) GROUP BY 1),
+m AS (SELECT article, count(*) AS n FROM ({_SQL_MUTUAL}) GROUP BY 1)
+SELECT base.article, countable_reverts, reverters, coalesce(t.n, 0) AS three_revert_cases,
+       coalesce(m.n, 0) AS mutual_cases, last_revert_time
+FROM base LEFT JOIN t ON t.article = base.article LEFT JOIN m ON m.article = base.article"""
+USER_CONFLICT_SUMMARY_SQL = f"""WITH base AS (
+  SELECT "user", count(*) AS countable_reverts FROM {_SQL_COUNTABLE} WHERE "user" IS NOT NULL GROUP BY 1),
+three AS ({_SQL_THREE}),
+sides AS (SELECT user_a AS "user", article FROM ({_SQL_MUTUAL}) UNION ALL SELECT user_b, article FROM ({_SQL_MUTUAL})),
+t AS (SELECT "user", count(*) AS n FROM three GROUP BY 1),
+m AS (SELECT "user", count(*) AS n FROM sides GROUP BY 1),
+a AS (SELECT "user", count(DISTINCT article) AS n FROM (SELECT "user", article FROM three UNION ALL SELECT * FROM sides)
+      WHERE "user" IS NOT NULL AND article IS NOT NULL GROUP BY 1)
+SELECT base."user", countable_reverts, coalesce(t.n, 0) AS three_revert_cases, coalesce(m.n, 0) AS mutual_cases,
+       coalesce(a.n, 0) AS articles_in_conflict
+FROM base LEFT JOIN t ON t."user" = base."user" LEFT JOIN m ON m."user" = base."user" LEFT JOIN a ON a."user" = base."user"
+"""

@@ -10,8 +10,8 @@ from collections import Counter
 import duckdb
 import pytest
 
-from revertscope.operators import feed, history, mutual, stats, targets
-from revertscope.plans import jobs
+from revertscope.operators import feed, history, mutual, report, stats, targets
+from revertscope.plans import jobs, maintenance
 from revertscope.sources import responses
 from tests.helpers import bag
 
@@ -35,6 +35,15 @@ HISTORY_SQL = {
     "top_reverters": stats.TOP_REVERTERS_SQL,
     "history_duplicate_revids": stats.HISTORY_DUPLICATE_REVIDS_SQL,
     "format_timestamps": stats.FORMAT_TIMESTAMPS_SQL,
+    "consolidated_burst_histogram": history.CONSOLIDATED_BURST_HISTOGRAM_SQL,
+    "revert_gap_histogram": history.REVERT_GAP_HISTOGRAM_SQL,
+    "three_revert_entries": report.THREE_REVERT_ENTRIES_SQL,
+    "mutual_revert_entries": report.MUTUAL_REVERT_ENTRIES_SQL,
+    "report_sections": report.REPORT_SECTIONS_SQL,
+    "full_report": report.FULL_REPORT_SQL,
+    "article_conflict_summary": stats.ARTICLE_CONFLICT_SUMMARY_SQL,
+    "user_conflict_summary": stats.USER_CONFLICT_SUMMARY_SQL,
+    "recompute_touched_cases": maintenance.RECOMPUTE_TOUCHED_CASES_SQL,
 }
 FEED_SQL = {
     "filter_namespace": feed.FILTER_NAMESPACE_SQL,
