@@ -355,10 +355,11 @@ def heavy_hitter_articles(recent_changes: DataFrame, share: float = 0.01) -> Dat
     """Titles holding at least ``share`` of all landed rows, with their counts.
 
     Counts are exact (map-side combined per title), which is within any error
-    bound; the total is the sum of the per-title counts.
+    bound. The total row count is one scalar action (it reads no columns)
+    that fixes the threshold of the lazy result.
     """
-    counts = recent_changes.groupBy("title").agg(F.count(F.lit(1)).alias("n")).persist()
-    total = counts.agg(F.sum("n")).first()[0] or 0
+    counts = recent_changes.groupBy("title").agg(F.count(F.lit(1)).alias("n"))
+    total = recent_changes.count()
     return counts.where(F.col("n") >= F.lit(share * total)).select("title", F.col("n").cast("double").alias("est_count"))
 
 

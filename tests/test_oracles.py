@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from revertscope.operators import feed, history, mutual, report, stats, targets
-from revertscope.plans import jobs, maintenance
+from revertscope.plans import batch, jobs, maintenance
 from revertscope.sources import responses
 from tests.helpers import bag
 
@@ -44,6 +44,7 @@ HISTORY_SQL = {
     "article_conflict_summary": stats.ARTICLE_CONFLICT_SUMMARY_SQL,
     "user_conflict_summary": stats.USER_CONFLICT_SUMMARY_SQL,
     "recompute_touched_cases": maintenance.RECOMPUTE_TOUCHED_CASES_SQL,
+    "run_summary": batch.RUN_SUMMARY_SQL,
 }
 FEED_SQL = {
     "filter_namespace": feed.FILTER_NAMESPACE_SQL,
