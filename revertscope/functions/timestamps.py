@@ -49,8 +49,18 @@ def format_report_time(ts: Column) -> Column:
 
 
 def iso_week_monday(ts: Column) -> Column:
-    """The Monday (a DATE) of the ISO week holding ``ts``."""
-    return F.date_trunc("week", ts).cast("date")
+    """The Monday (a DATE) of the ISO week holding ``ts``.
+
+    Built from the calendar date (``dayofweek``: Sunday 1 ... Saturday 7), so it
+    never passes through the session time zone.
+    """
+    day = F.to_date(ts)
+    return F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+
+
+def hour_start(ts: Column) -> Column:
+    """``ts`` truncated to its hour, as TIMESTAMP_NTZ, without time-zone conversion."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
 def ntz_literal(value: dt.datetime) -> Column:

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from revertscope.functions import keywords as kw
 from revertscope.functions.names import normal_form
-from revertscope.functions.timestamps import epoch_micros, format_report_time, iso_week_monday, parse_feed_timestamp
+from revertscope.functions.timestamps import (
+    epoch_micros,
+    format_report_time,
+    hour_start,
+    iso_week_monday,
+    parse_feed_timestamp,
+)
 from revertscope.operators.feed import (
     EDIT_TYPES,
     analysis_changes,
@@ -177,7 +183,7 @@ def revert_spike_alerts(recent_changes: DataFrame, min_reverts: int = 5, factor:
     runs over at most one row per hour of an article's history.
     """
     rv = qualifying_reverts(dedupe_changes(recent_changes)).where(F.col("ts").isNotNull())
-    hourly = rv.groupBy(F.col("title").alias("article"), F.date_trunc("hour", "ts").alias("hour")).agg(
+    hourly = rv.groupBy(F.col("title").alias("article"), hour_start(F.col("ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("reverts")
     )
     hour_index = F.floor(epoch_micros(F.col("hour")) / F.lit(3_600_000_000))
