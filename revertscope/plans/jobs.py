@@ -265,6 +265,11 @@ def full_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return report.full_report(report_sections(spark, base_dir))
 
 
+def report_fragments(spark: SparkSession, base_dir: str) -> DataFrame:
+    fragments = report.report_fragments(three_revert_entries(spark, base_dir), mutual_revert_entries(spark, base_dir))
+    return fragments.orderBy(*report.FRAGMENT_ORDER)
+
+
 # ------------------------------------------------------------- poll responses
 
 

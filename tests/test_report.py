@@ -1,6 +1,7 @@
 """Exact WikiText of entries, sections and the full report."""
 
 import datetime as dt
+import os
 
 from revertscope import schemas
 from revertscope.operators import report
@@ -76,3 +77,43 @@ def test_write_and_read_back_exactly(spark, scratch):
     rendered = report.render_report(three, _mutual(spark, []))
     report.write_report(rendered, f"{scratch}/report")
     assert report.read_report(spark, f"{scratch}/report").first().report == rendered.first().report
+
+
+def _join_fragments(df):
+    rows = sorted(
+        df.collect(),
+        key=lambda r: (r.section, r.part, r.t is not None, r.t or 0, r.k0 is not None, r.k0 or "",
+                       r.k1 is not None, r.k1 or "", r.k2 is not None, r.k2 or ""),
+    )
+    return "".join(r.text for r in rows)
+
+
+def test_fragments_concatenate_to_the_report(spark, scratch):
+    rows = [
+        ("B", "u", dt.datetime(2024, 1, 2, 9), 3),
+        ("A", None, dt.datetime(2024, 1, 3, 1), 4),
+        ("A", "x", dt.datetime(2024, 1, 2, 9), 5),
+    ]
+    three, wars = _three(spark, rows), _mutual(spark, [("E", "a", "b", 2, 2, NOON)])
+    t_entries, m_entries = report.three_revert_entries(three), report.mutual_revert_entries(wars)
+    whole = report.render_report(three, wars).first().report
+    assert _join_fragments(report.report_fragments(t_entries, m_entries)) == whole
+    report.write_report_fragments(report.report_fragments(t_entries, m_entries), f"{scratch}/frag")
+    files = sorted(
+        os.path.join(f"{scratch}/frag", n) for n in os.listdir(f"{scratch}/frag") if n.startswith("part-")
+    )
+    assert "".join(open(f, encoding="utf-8").read() for f in files) == whole
+
+
+def test_fragments_of_empty_sections(spark):
+    empty3, empty_m = report.three_revert_entries(_three(spark, [])), report.mutual_revert_entries(_mutual(spark, []))
+    whole = report.render_report(_three(spark, []), _mutual(spark, [])).first().report
+    assert _join_fragments(report.report_fragments(empty3, empty_m)) == whole
+
+
+def test_fragments_match_full_report_on_tables(spark, data_root):
+    from revertscope.plans import jobs
+
+    for dataset in ("sf0.001", "odd"):
+        base = f"{data_root}/{dataset}"
+        assert _join_fragments(jobs.report_fragments(spark, base)) == jobs.full_report(spark, base).first().report
