@@ -1,17 +1,21 @@
 """Mutual-revert detection: editors reverting on one article within a day.
 
-The pairing is a band join (same article, at most ``window`` apart). Joining on
-the article alone would compare every two reverts an article ever had, so
-both sides carry a time bucket as wide as the window, one side is copied into
-the neighbouring buckets, and the join runs on ``(article, bucket)`` with the
-exact band as a residual filter. Each pair then meets exactly once and the
-work follows the reverts per article per day, not per lifetime. A hot
-article-day is left to AQE's skew-join splitting.
+Pair counts never list the pairs. For every revert and every other editor
+active on the article nearby, the number of that editor's reverts within the
+window is a difference of two running counts (see :func:`_partner_counts`), so
+the work follows reverts times nearby editors; a hot article-day with
+thousands of reverts by a few editors stays linear.
+
+Only :func:`revert_pairs`, whose result is the pairs themselves, joins reverts
+with reverts: both sides carry a time bucket as wide as the window, one side
+is copied into the neighbouring buckets, and the join runs on
+``(article, bucket)`` with the exact band as a residual filter, so each pair
+meets exactly once. A hot article-day there is left to AQE's skew-join split.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revertscope.functions.timestamps import epoch_micros
@@ -64,26 +68,100 @@ def revert_pairs(countable: DataFrame, window_hours: float = DEFAULT_WINDOW_HOUR
     return pairs.select("article", "user_a", "user_b", "ts_a", "ts_b", "revid_a", "revid_b")
 
 
-def pair_stats(countable: DataFrame, window_hours: float = DEFAULT_WINDOW_HOURS) -> DataFrame:
+def _partner_counts(
+    events: DataFrame, window_us: int, lookup_bucket_us: int, payload: list[str]
+) -> DataFrame:
+    """For each event and each other editor active near it on the article, that
+    editor's weighted events within ``[t - window, t + window]``.
+
+    ``events``: ``article, user, timestamp, _us, w`` plus ``payload``. Partner
+    editors come from a distinct list of (article, day bucket, editor), so an
+    event is paired with editors, never with their individual events. Each
+    count is the difference of two running counts of the partner's events,
+    looked up at ``t + window`` (events at that instant included) and
+    ``t - window`` (excluded). The running counts are computed per
+    (article, editor, lookup bucket) and stitched across buckets with
+    prefix sums of per-bucket totals, so no editor's history sits in one task.
+    """
+    nb = events.withColumn("_nb", F.floor(F.col("_us") / F.lit(window_us)))
+    active = (
+        nb.select("article", F.explode(F.array(F.col("_nb") - 1, F.col("_nb"), F.col("_nb") + 1)).alias("_nb"), F.col("user").alias("partner"))
+        .distinct()
+    )
+    combos = nb.join(active, ["article", "_nb"]).where(F.col("user") != F.col("partner"))
+    lookups = combos.select(
+        "article",
+        F.col("partner").alias("_u"),
+        F.col("user").alias("_anchor"),
+        F.col("timestamp").alias("_anchor_ts"),
+        F.col("_us").alias("_anchor_us"),
+        F.col("w").alias("_anchor_w"),
+        *payload,
+        F.explode(
+            F.array(
+                F.struct((F.col("_us") + window_us).alias("t"), F.lit(1).alias("kind")),
+                F.struct((F.col("_us") - window_us).alias("t"), F.lit(-1).alias("kind")),
+            )
+        ).alias("_q"),
+    ).select("*", F.col("_q.t").alias("_t"), F.col("_q.kind").alias("_kind")).drop("_q")
+    points = events.select(
+        "article", F.col("user").alias("_u"), F.col("_us").alias("_t"), F.lit(0).alias("_kind"), F.col("w").alias("_ew")
+    )
+    stream = points.unionByName(lookups, allowMissingColumns=True).withColumn(
+        "_lb", F.floor(F.col("_t") / F.lit(lookup_bucket_us))
+    )
+    part = ["article", "_u", "_lb"]
+    # Events sort between the two lookups at the same instant: the upper lookup
+    # counts them, the lower one does not.
+    w_in = Window.partitionBy(*part).orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stream = stream.withColumn("_run", F.sum(F.coalesce(F.col("_ew"), F.lit(0))).over(w_in))
+    totals = stream.groupBy(*part).agg(F.sum(F.coalesce(F.col("_ew"), F.lit(0))).alias("_bw"))
+    w_b = Window.partitionBy("article", "_u").orderBy("_lb").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("_off", F.coalesce(F.sum("_bw").over(w_b), F.lit(0)))
+    looked = stream.where(F.col("_kind") != 0).join(totals.select(*part, "_off"), part)
+    signed = F.col("_kind") * (F.col("_off") + F.col("_run"))
+    return looked.groupBy("article", "_anchor", "_u", "_anchor_us", "_anchor_ts", *payload).agg(
+        F.sum(signed).alias("n_partner"), F.max("_anchor_w").alias("w")
+    ).select(
+        "article",
+        F.col("_anchor").alias("user"),
+        F.col("_u").alias("partner"),
+        F.col("_anchor_ts").alias("timestamp"),
+        "w",
+        *payload,
+        "n_partner",
+    )
+
+
+def _events(countable: DataFrame, keys: list[str]) -> DataFrame:
+    return (
+        countable.where(F.col("article").isNotNull() & F.col("user").isNotNull())
+        .groupBy("article", "user", "timestamp", *keys)
+        .agg(F.count(F.lit(1)).alias("w"))
+        .withColumn("_us", epoch_micros(F.col("timestamp")))
+    )
+
+
+def pair_stats(
+    countable: DataFrame, window_hours: float = DEFAULT_WINDOW_HOURS, lookup_bucket_hours: float = 1
+) -> DataFrame:
     """Per article and editor pair: the number of revert pairs and the last one.
 
-    Both counts equal the pair count: every pair counts once for each editor. Identical
-    ``(article, user, timestamp)`` rows are first collapsed into a weight, so
-    repeated rows cost one join row and the pair count is a sum of products.
+    Both counts equal the pair count: every pair counts once for each editor.
+    Pairs are counted, not listed (see :func:`_partner_counts`): the work grows
+    with reverts times nearby editors, not with the square of an article's
+    reverts per day. Identical ``(article, user, timestamp)`` rows are weights.
     """
     window_us = interval_micros(window_hours, "hours")
-    weighted = (
-        countable.where(F.col("article").isNotNull() & F.col("user").isNotNull())
-        .groupBy("article", "user", "timestamp")
-        .agg(F.count(F.lit(1)).alias("n"))
+    counts = _partner_counts(_events(countable, []), window_us, interval_micros(lookup_bucket_hours, "hours"), [])
+    first = F.col("user") < F.col("partner")
+    stats = counts.groupBy(
+        "article", F.least("user", "partner").alias("user_a"), F.greatest("user", "partner").alias("user_b")
+    ).agg(
+        F.sum(F.when(first, F.col("w") * F.col("n_partner"))).alias("_pairs"),
+        F.max(F.when(F.col("n_partner") > 0, F.col("timestamp"))).alias("last_interaction"),
     )
-    left, right = _banded(weighted, window_us, ["n"])
-    pairs = _band_join(left, right, window_us)
-    stats = pairs.groupBy("article", "user_a", "user_b").agg(
-        F.sum(F.col("n_a") * F.col("n_b")).alias("_pairs"),
-        F.max(F.greatest("ts_a", "ts_b")).alias("last_interaction"),
-    )
-    return stats.select(
+    return stats.where(F.col("_pairs") > 0).select(
         "article",
         "user_a",
         "user_b",
@@ -117,24 +195,25 @@ def mutual_revert_cases_per_user(
     countable: DataFrame,
     min_each: int = DEFAULT_MIN_EACH,
     window_hours: float = DEFAULT_WINDOW_HOURS,
+    lookup_bucket_hours: float = 1,
 ) -> DataFrame:
     """Pairs in which each editor has ``min_each`` own reverts taking part in pairs.
 
-    A revision stored twice counts once. Every key is also a key of
+    A revert takes part when the other editor has a revert within the window;
+    a revision stored twice counts once. Every key is also a key of
     :func:`mutual_revert_cases`.
     """
     window_us = interval_micros(window_hours, "hours")
-    rows = (
-        countable.where(F.col("article").isNotNull() & F.col("user").isNotNull())
-        .select("article", "user", "timestamp", "revid")
-        .dropDuplicates()
-    )
-    left, right = _banded(rows, window_us, ["revid"])
-    pairs = _band_join(left, right, window_us)
-    stats = pairs.groupBy("article", "user_a", "user_b").agg(
-        F.countDistinct("revid_a").alias("reverts_user_a"),
-        F.countDistinct("revid_b").alias("reverts_user_b"),
-        F.max(F.greatest("ts_a", "ts_b")).alias("last_interaction"),
+    counts = _partner_counts(
+        _events(countable, ["revid"]), window_us, interval_micros(lookup_bucket_hours, "hours"), ["revid"]
+    ).where(F.col("n_partner") > 0)
+    first = F.col("user") < F.col("partner")
+    stats = counts.groupBy(
+        "article", F.least("user", "partner").alias("user_a"), F.greatest("user", "partner").alias("user_b")
+    ).agg(
+        F.countDistinct(F.when(first, F.col("revid"))).alias("reverts_user_a"),
+        F.countDistinct(F.when(~first, F.col("revid"))).alias("reverts_user_b"),
+        F.max("timestamp").alias("last_interaction"),
     )
     return stats.where(
         (F.col("reverts_user_a") >= F.lit(min_each)) & (F.col("reverts_user_b") >= F.lit(min_each))

@@ -129,3 +129,35 @@ def test_bucketed_pairs_equal_plain_join(spark):
             if a[1] < b[1] and abs(a[2] - b[2]) <= 86400:
                 plain.append((a[1], b[1], a[3], b[3]))
     assert got == sorted(plain)
+
+
+@pytest.mark.parametrize("seed", [11, 12])
+def test_pair_counts_equal_brute_force(spark, seed):
+    import random
+
+    rnd = random.Random(seed)
+    day = 86400
+    base = [rnd.randrange(0, 6 * day) for _ in range(40)]
+    # Times on exact window edges, repeats and a hot burst.
+    secs = base + [b + day for b in base[:10]] + [b - day for b in base[10:15]] + [3 * day + i for i in range(30)]
+    rows = []
+    for i, sec in enumerate(secs):
+        rows.append(("p" if i % 5 else "q", rnd.choice(["A", "B", "C", "Zed", "alice"]), sec, i + 1))
+    rows += rows[:20]
+    c = history.countable_reverts(history_frame(spark, [r for r in rows if r[2] >= 0])).cache()
+    kept = [r for r in rows if r[2] >= 0]
+    pairs, last, ra, rb = {}, {}, {}, {}
+    for a in kept:
+        for b in kept:
+            if a[0] == b[0] and a[1] < b[1] and abs(a[2] - b[2]) <= day:
+                k = (a[0], a[1], b[1])
+                pairs[k] = pairs.get(k, 0) + 1
+                last[k] = max(last.get(k, -1), a[2], b[2])
+                ra.setdefault(k, set()).add(a[3])
+                rb.setdefault(k, set()).add(b[3])
+    got = {(r.article, r.user_a, r.user_b): (r.reverts_user_a, r.reverts_user_b, r.last_interaction)
+           for r in mutual.pair_stats(c).collect()}
+    assert got == {k: (n, n, at(last[k])) for k, n in pairs.items()}
+    got_v2 = {(r.article, r.user_a, r.user_b): (r.reverts_user_a, r.reverts_user_b)
+              for r in mutual.mutual_revert_cases_per_user(c).collect()}
+    assert got_v2 == {k: (len(ra[k]), len(rb[k])) for k in pairs if len(ra[k]) >= 2 and len(rb[k]) >= 2}
