@@ -143,7 +143,7 @@ def _events(countable: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def pair_stats(
-    countable: DataFrame, window_hours: float = DEFAULT_WINDOW_HOURS, lookup_bucket_hours: float = 1
+    countable: DataFrame, window_hours: float = DEFAULT_WINDOW_HOURS, lookup_bucket_hours: float | None = None
 ) -> DataFrame:
     """Per article and editor pair: the number of revert pairs and the last one.
 
@@ -153,7 +153,8 @@ def pair_stats(
     reverts per day. Identical ``(article, user, timestamp)`` rows are weights.
     """
     window_us = interval_micros(window_hours, "hours")
-    counts = _partner_counts(_events(countable, []), window_us, interval_micros(lookup_bucket_hours, "hours"), [])
+    bucket_us = interval_micros(lookup_bucket_hours or window_hours, "hours")
+    counts = _partner_counts(_events(countable, []), window_us, bucket_us, [])
     first = F.col("user") < F.col("partner")
     stats = counts.groupBy(
         "article", F.least("user", "partner").alias("user_a"), F.greatest("user", "partner").alias("user_b")
@@ -195,7 +196,7 @@ def mutual_revert_cases_per_user(
     countable: DataFrame,
     min_each: int = DEFAULT_MIN_EACH,
     window_hours: float = DEFAULT_WINDOW_HOURS,
-    lookup_bucket_hours: float = 1,
+    lookup_bucket_hours: float | None = None,
 ) -> DataFrame:
     """Pairs in which each editor has ``min_each`` own reverts taking part in pairs.
 
@@ -204,9 +205,10 @@ def mutual_revert_cases_per_user(
     :func:`mutual_revert_cases`.
     """
     window_us = interval_micros(window_hours, "hours")
-    counts = _partner_counts(
-        _events(countable, ["revid"]), window_us, interval_micros(lookup_bucket_hours, "hours"), ["revid"]
-    ).where(F.col("n_partner") > 0)
+    bucket_us = interval_micros(lookup_bucket_hours or window_hours, "hours")
+    counts = _partner_counts(_events(countable, ["revid"]), window_us, bucket_us, ["revid"]).where(
+        F.col("n_partner") > 0
+    )
     first = F.col("user") < F.col("partner")
     stats = counts.groupBy(
         "article", F.least("user", "partner").alias("user_a"), F.greatest("user", "partner").alias("user_b")
