@@ -2,8 +2,8 @@
 
 Pair counts never list the pairs. For every revert and every other editor
 active on the article nearby, the number of that editor's reverts within the
-window is a difference of two running counts (see :func:`_partner_counts`), so
-the work follows reverts times nearby editors; a hot article-day with
+window comes from one range window (see :func:`_partner_counts`), so the work
+follows reverts times nearby editors; a hot article-day with
 thousands of reverts by a few editors stays linear.
 
 Only :func:`revert_pairs`, whose result is the pairs themselves, joins reverts
@@ -68,66 +68,45 @@ def revert_pairs(countable: DataFrame, window_hours: float = DEFAULT_WINDOW_HOUR
     return pairs.select("article", "user_a", "user_b", "ts_a", "ts_b", "revid_a", "revid_b")
 
 
-def _partner_counts(
-    events: DataFrame, window_us: int, lookup_bucket_us: int, payload: list[str]
-) -> DataFrame:
+def _partner_counts(events: DataFrame, window_us: int, payload: list[str]) -> DataFrame:
     """For each event and each other editor active near it on the article, that
     editor's weighted events within ``[t - window, t + window]``.
 
     ``events``: ``article, user, timestamp, _us, w`` plus ``payload``. Partner
     editors come from a distinct list of (article, day bucket, editor), so an
     event is paired with editors, never with their individual events. Each
-    count is the difference of two running counts of the partner's events,
-    looked up at ``t + window`` (events at that instant included) and
-    ``t - window`` (excluded). The running counts are computed per
-    (article, editor, lookup bucket) and stitched across buckets with
-    prefix sums of per-bucket totals, so no editor's history sits in one task.
+    partner event is also copied into the two neighbouring buckets; a lookup
+    row per (event, partner) then sits in its own bucket, and a range window
+    over ``(article, partner, bucket)`` sums exactly the partner events within
+    the window. The work grows with events times nearby editors.
     """
     nb = events.withColumn("_nb", F.floor(F.col("_us") / F.lit(window_us)))
-    active = (
-        nb.select("article", F.explode(F.array(F.col("_nb") - 1, F.col("_nb"), F.col("_nb") + 1)).alias("_nb"), F.col("user").alias("partner"))
-        .distinct()
-    )
-    combos = nb.join(active, ["article", "_nb"]).where(F.col("user") != F.col("partner"))
-    lookups = combos.select(
-        "article",
-        F.col("partner").alias("_u"),
-        F.col("user").alias("_anchor"),
-        F.col("timestamp").alias("_anchor_ts"),
-        F.col("_us").alias("_anchor_us"),
-        F.col("w").alias("_anchor_w"),
-        *payload,
-        F.explode(
-            F.array(
-                F.struct((F.col("_us") + window_us).alias("t"), F.lit(1).alias("kind")),
-                F.struct((F.col("_us") - window_us).alias("t"), F.lit(-1).alias("kind")),
-            )
-        ).alias("_q"),
-    ).select("*", F.col("_q.t").alias("_t"), F.col("_q.kind").alias("_kind")).drop("_q")
-    points = events.select(
-        "article", F.col("user").alias("_u"), F.col("_us").alias("_t"), F.lit(0).alias("_kind"), F.col("w").alias("_ew")
-    )
-    stream = points.unionByName(lookups, allowMissingColumns=True).withColumn(
-        "_lb", F.floor(F.col("_t") / F.lit(lookup_bucket_us))
+    near = F.explode(F.array(F.col("_nb") - 1, F.col("_nb"), F.col("_nb") + 1))
+    active = nb.select("article", near.alias("_nb"), F.col("user").alias("partner")).distinct()
+    lookups = (
+        nb.join(active, ["article", "_nb"])
+        .where(F.col("user") != F.col("partner"))
+        .select(
+            "article",
+            F.col("partner").alias("_u"),
+            "_nb",
+            F.col("_us").alias("_t"),
+            F.col("user").alias("_anchor"),
+            F.col("timestamp").alias("_anchor_ts"),
+            F.col("w").alias("_anchor_w"),
+            *payload,
+        )
     )
-    part = ["article", "_u", "_lb"]
-    # Events sort between the two lookups at the same instant: the upper lookup
-    # counts them, the lower one does not.
-    w_in = Window.partitionBy(*part).orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stream = stream.withColumn("_run", F.sum(F.coalesce(F.col("_ew"), F.lit(0))).over(w_in))
-    totals = stream.groupBy(*part).agg(F.sum(F.coalesce(F.col("_ew"), F.lit(0))).alias("_bw"))
-    w_b = Window.partitionBy("article", "_u").orderBy("_lb").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("_off", F.coalesce(F.sum("_bw").over(w_b), F.lit(0)))
-    looked = stream.where(F.col("_kind") != 0).join(totals.select(*part, "_off"), part)
-    signed = F.col("_kind") * (F.col("_off") + F.col("_run"))
-    return looked.groupBy("article", "_anchor", "_u", "_anchor_us", "_anchor_ts", *payload).agg(
-        F.sum(signed).alias("n_partner"), F.max("_anchor_w").alias("w")
-    ).select(
+    points = nb.select("article", F.col("user").alias("_u"), near.alias("_nb"), F.col("_us").alias("_t"), F.col("w").alias("_ew"))
+    stream = points.unionByName(lookups, allowMissingColumns=True)
+    frame = Window.partitionBy("article", "_u", "_nb").orderBy("_t").rangeBetween(-window_us, window_us)
+    counted = stream.withColumn("n_partner", F.coalesce(F.sum("_ew").over(frame), F.lit(0)))
+    return counted.where(F.col("_anchor").isNotNull()).select(
         "article",
         F.col("_anchor").alias("user"),
         F.col("_u").alias("partner"),
         F.col("_anchor_ts").alias("timestamp"),
-        "w",
+        F.col("_anchor_w").alias("w"),
         *payload,
         "n_partner",
     )
@@ -142,9 +121,7 @@ def _events(countable: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def pair_stats(
-    countable: DataFrame, window_hours: float = DEFAULT_WINDOW_HOURS, lookup_bucket_hours: float | None = None
-) -> DataFrame:
+def pair_stats(countable: DataFrame, window_hours: float = DEFAULT_WINDOW_HOURS) -> DataFrame:
     """Per article and editor pair: the number of revert pairs and the last one.
 
     Both counts equal the pair count: every pair counts once for each editor.
@@ -153,8 +130,7 @@ def pair_stats(
     reverts per day. Identical ``(article, user, timestamp)`` rows are weights.
     """
     window_us = interval_micros(window_hours, "hours")
-    bucket_us = interval_micros(lookup_bucket_hours or window_hours, "hours")
-    counts = _partner_counts(_events(countable, []), window_us, bucket_us, [])
+    counts = _partner_counts(_events(countable, []), window_us, [])
     first = F.col("user") < F.col("partner")
     stats = counts.groupBy(
         "article", F.least("user", "partner").alias("user_a"), F.greatest("user", "partner").alias("user_b")
@@ -196,7 +172,6 @@ def mutual_revert_cases_per_user(
     countable: DataFrame,
     min_each: int = DEFAULT_MIN_EACH,
     window_hours: float = DEFAULT_WINDOW_HOURS,
-    lookup_bucket_hours: float | None = None,
 ) -> DataFrame:
     """Pairs in which each editor has ``min_each`` own reverts taking part in pairs.
 
@@ -205,8 +180,7 @@ def mutual_revert_cases_per_user(
     :func:`mutual_revert_cases`.
     """
     window_us = interval_micros(window_hours, "hours")
-    bucket_us = interval_micros(lookup_bucket_hours or window_hours, "hours")
-    counts = _partner_counts(_events(countable, ["revid"]), window_us, bucket_us, ["revid"]).where(
+    counts = _partner_counts(_events(countable, ["revid"]), window_us, ["revid"]).where(
         F.col("n_partner") > 0
     )
     first = F.col("user") < F.col("partner")

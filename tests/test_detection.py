@@ -158,10 +158,14 @@ def test_pair_counts_equal_brute_force(spark, seed):
     got = {(r.article, r.user_a, r.user_b): (r.reverts_user_a, r.reverts_user_b, r.last_interaction)
            for r in mutual.pair_stats(c).collect()}
     assert got == {k: (n, n, at(last[k])) for k, n in pairs.items()}
-    # Lookup buckets far narrower than the window exercise the stitching.
-    narrow = {(r.article, r.user_a, r.user_b): (r.reverts_user_a, r.reverts_user_b, r.last_interaction)
-              for r in mutual.pair_stats(c, lookup_bucket_hours=0.5).collect()}
-    assert narrow == got
+    # A narrow window moves most partners out of range and across buckets.
+    narrow_pairs = {}
+    for a in kept:
+        for b in kept:
+            if a[0] == b[0] and a[1] < b[1] and abs(a[2] - b[2]) <= 3600:
+                narrow_pairs[(a[0], a[1], b[1])] = narrow_pairs.get((a[0], a[1], b[1]), 0) + 1
+    narrow = {(r.article, r.user_a, r.user_b): r.reverts_user_a for r in mutual.pair_stats(c, window_hours=1).collect()}
+    assert narrow == narrow_pairs
     got_v2 = {(r.article, r.user_a, r.user_b): (r.reverts_user_a, r.reverts_user_b)
               for r in mutual.mutual_revert_cases_per_user(c).collect()}
     assert got_v2 == {k: (len(ra[k]), len(rb[k])) for k in pairs if len(ra[k]) >= 2 and len(rb[k]) >= 2}
