@@ -4,6 +4,7 @@ from revertscope.sources.responses import scan_responses, validate_responses
 from revertscope.sources.tables import (
     read_rc_responses,
     read_recent_changes,
+    read_response_files,
     read_revert_events,
     read_table,
 )
@@ -11,6 +12,7 @@ from revertscope.sources.tables import (
 __all__ = [
     "read_rc_responses",
     "read_recent_changes",
+    "read_response_files",
     "read_revert_events",
     "read_table",
     "scan_responses",
