@@ -184,12 +184,19 @@ def mutual_revert_cases_per_user(
         F.col("n_partner") > 0
     )
     first = F.col("user") < F.col("partner")
-    stats = counts.groupBy(
-        "article", F.least("user", "partner").alias("user_a"), F.greatest("user", "partner").alias("user_b")
-    ).agg(
-        F.countDistinct(F.when(first, F.col("revid"))).alias("reverts_user_a"),
-        F.countDistinct(F.when(~first, F.col("revid"))).alias("reverts_user_b"),
-        F.max("timestamp").alias("last_interaction"),
+    # Distinct revisions per side first, then plain counts: no row expansion
+    # for two distinct aggregates.
+    per_revision = counts.groupBy(
+        "article",
+        F.least("user", "partner").alias("user_a"),
+        F.greatest("user", "partner").alias("user_b"),
+        first.alias("_side_a"),
+        "revid",
+    ).agg(F.max("timestamp").alias("_t"))
+    stats = per_revision.groupBy("article", "user_a", "user_b").agg(
+        F.count(F.when(F.col("_side_a") & F.col("revid").isNotNull(), 1)).alias("reverts_user_a"),
+        F.count(F.when(~F.col("_side_a") & F.col("revid").isNotNull(), 1)).alias("reverts_user_b"),
+        F.max("_t").alias("last_interaction"),
     )
     return stats.where(
         (F.col("reverts_user_a") >= F.lit(min_each)) & (F.col("reverts_user_b") >= F.lit(min_each))
