@@ -6,10 +6,12 @@ folder that the environment variable ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revertscope.llm import byte_ppm, language_id, quality_model
+from revertscope.llm import byte_bpe, byte_ppm, language_id, packing, quality_model
 from revertscope.llm.frames import fold
 
 #: About how many labelled documents the quality model is fitted to.
@@ -53,3 +55,19 @@ def document_language_model_score(spark: SparkSession, base_dir: str) -> DataFra
     counts = byte_ppm.count_tokens(documents.where(~held_out)).checkpoint()
     scored = byte_ppm.score_texts(documents, counts, byte_ppm.fit_byte_model(counts))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def _tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 2048 tokens, with a checksum of each piece's ids."""
+    with open(_tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        pieces = packing.pack_documents(_documents(spark, base_dir), file.read())
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def byte_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Byte-level BPE ids of each document and their decoding, as digests."""
+    return byte_bpe.round_trip_digests(_documents(spark, base_dir), byte_bpe.read_ranks(_tokenizer_file("byte_bpe_50k.tiktoken")))
