@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revertscope.llm import byte_bpe, byte_ppm, language_id, packing, quality_model
+from revertscope.llm import byte_bpe, byte_ppm, language_id, packing, personal_data, quality_model, quality_rules
 from revertscope.llm.frames import fold
 
 #: About how many labelled documents the quality model is fitted to.
@@ -71,3 +71,24 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 def byte_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Byte-level BPE ids of each document and their decoding, as digests."""
     return byte_bpe.round_trip_digests(_documents(spark, base_dir), byte_bpe.read_ranks(_tokenizer_file("byte_bpe_50k.tiktoken")))
+
+
+def document_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Measures of each document and whether it is kept, by its own failures and its host's."""
+    documents = _documents(spark, base_dir).select("doc_id", "source", "text")
+    measured = quality_rules.measure(documents).drop("text").checkpoint()
+    return quality_rules.judge(measured, quality_rules.rejected_hosts(measured)).drop("source", "n_lines")
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in each document: counts, all spans as text, and a digest of those of the four main kinds."""
+    found = personal_data.find_personal_data(_documents(spark, base_dir).select("doc_id", "text"), to="found").drop("text")
+    main = [kind.name for kind in personal_data.KINDS[:4]]
+    of = lambda kind: lambda x: x["kind"] == kind
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter("found", of(kind))).cast("long").alias(f"n_{kind}") for kind in main),
+        F.sha2(listed(F.filter("found", lambda x: x["place"] < len(main))), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
