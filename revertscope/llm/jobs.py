@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from revertscope.llm import byte_bpe, byte_ppm, language_id, packing, personal_data, quality_model, quality_rules
 from revertscope.llm.frames import fold
+from revertscope.llm.near_copies import near_copy_groups
 
 #: About how many labelled documents the quality model is fitted to.
 QUALITY_SAMPLE = 20_000
@@ -92,3 +93,8 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("found", lambda x: x["place"] < len(main))), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
     )
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents linked by 85 % common four-word shingles."""
+    return near_copy_groups(_documents(spark, base_dir).select("doc_id", "text"), words=4, percent=85)
