@@ -13,10 +13,13 @@ Each task packs its own documents and leaves at most one window unfilled.
 
 from __future__ import annotations
 
+import struct
 from bisect import bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -28,18 +31,37 @@ from tokenizers import Tokenizer
 from revertscope.llm.frames import slices, utf8
 
 #: Words that a task remembers the ids of.
-WORDS_IN_MEMORY = 600_000
+WORDS_IN_MEMORY = 900_000
 #: Tokens waiting to be packed together; more give fewer cuts, and take more memory.
 TOKENS_IN_POOL = 1_000_000
 
+#: How byte-level vocabularies spell bytes: printable ones as they are, the others from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+SPELLING = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - PRINTABLE))}
+
 PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
+def _packed(ids: Sequence[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit numbers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _is_plain(word: bytes) -> bool:
+    """Whether all are composed lower-case letters of the Latin alphabets."""
+    if word.isascii():
+        return word.isalpha()
+    text = word.decode()
+    return text.isalpha() and max(text) < "\u0250" and text == text.lower() and is_normalized("NFC", text)
+
+
 class WordIds:
-    """Ids of texts under a tokenizer that never joins across white space and ignores it and case.
+    """Ids of texts under a byte-level tokenizer that never joins across white space and ignores it and case.
 
     Texts repeat their words, so each word is tokenised once. Punctuation behind
-    a letter or digit is split from it by the tokenizer, and so is looked up apart.
+    a letter or digit is split from it by the tokenizer, and so is looked up
+    apart. Words of lower-case Latin letters go straight to the tokenizer's
+    model, as its earlier steps leave them whole.
     """
 
     def __init__(self, tokenizer: str) -> None:
@@ -49,7 +71,8 @@ class WordIds:
 
     def __call__(self, texts: Sequence[bytes], end_id: int) -> list[np.ndarray]:
         """The ids of each text, then ``end_id``."""
-        split = [x.split() for x in texts]
+        # Special tokens are found by their exact spelling; other text may as well be in lower case.
+        split = [(x if b"<|" in x else x.lower()).split() for x in texts]
         new = set().union(*split).difference(self.words)
         if len(self.words) + len(self.cores) + len(new) > WORDS_IN_MEMORY:
             self.words.clear()
@@ -57,23 +80,34 @@ class WordIds:
             new = set().union(*split)
         parts = {w: self._parts(w) for w in new}
         unknown = list(set().union(*parts.values()).difference(self.cores))
-        for w, e in zip(unknown, self.tokenizer.encode_batch_fast([w.decode() for w in unknown], add_special_tokens=False), strict=True):
-            self.cores[w] = np.array(e.ids, "<u4").tobytes()
+        model, mixed = self.tokenizer.model, []
+        for w in unknown:
+            if _is_plain(w):
+                self.cores[w] = _packed([t.id for t in model.tokenize(w.decode("latin-1").translate(SPELLING))])
+            else:
+                mixed.append(w)
+        for w, e in zip(mixed, self.tokenizer.encode_batch_fast([w.decode() for w in mixed], add_special_tokens=False), strict=True):
+            self.cores[w] = _packed(e.ids)
         for w, own in parts.items():
             self.words[w] = self.cores[own[0]] if len(own) == 1 else self.cores[own[0]] + self.cores[own[1]]
-        end = np.array([end_id], "<u4").tobytes()
+        end = _packed([end_id])
         return [np.frombuffer(b"".join([*map(self.words.__getitem__, x), end]), "<u4") for x in split]
 
     @staticmethod
     def _parts(word: bytes) -> tuple[bytes, ...]:
-        """The word in lower case, and apart from it the punctuation at its end; special tokens stay whole."""
-        if b"<|" in word:
+        """The word, and apart from it the punctuation at its end; special tokens stay whole."""
+        if word.isalpha() or b"<|" in word:
             return (word,)
-        word = word.lower()
         core = word.rstrip(PUNCTUATION)
         return (core, word[len(core) :]) if core and core != word and core.decode()[-1].isalnum() else (word,)
 
 
+@lru_cache(maxsize=1)
+def _word_ids(tokenizer: str) -> WordIds:
+    """Tasks in one process share the words they have seen."""
+    return WordIds(tokenizer)
+
+
 @dataclass(order=True)
 class Piece:
     """``length`` ids of document ``row`` from ``start`` on."""
@@ -147,7 +181,7 @@ def pack_documents(
     names = [doc_id, "start", "length", "doc_tokens", "sequence_id", "offset", "context_size", "step_id", "ids"]
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordIds(shared.value)
+        encode = _word_ids(shared.value)
         base = TaskContext.get().partitionId() << 40
         keys: dict[int, tuple[object, int]] = {}
         open_steps: dict[int, tuple[int, int]] = defaultdict(lambda: (0, 0))
