@@ -141,7 +141,7 @@ def _model(grams: np.ndarray, counts: np.ndarray, order: int) -> ByteModel:
     return model
 
 
-def fit_byte_model(counts: DataFrame, order: int = 6, max_grams: int = 2_000_000) -> ByteModel:
+def fit_byte_model(counts: DataFrame, order: int = 6, max_grams: int = 1_000_000) -> ByteModel:
     """Learn from a table of ``token`` and ``n`` as :func:`count_tokens` gives it.
 
     All tokens count. The trie is sent to every executor, so its size is
@@ -176,7 +176,7 @@ def score_texts(
     model: ByteModel,
     doc_id: str = "doc_id",
     text: str = "text",
-    frequent: int = 200_000,
+    frequent: int = 100_000,
 ) -> DataFrame:
     """Score every row: ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
 
