@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -32,6 +33,20 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
+def saved(table: DataFrame) -> DataFrame:
+    """Write a table to a new folder in the checkpoint folder and read it from there.
+
+    Like ``checkpoint()`` this survives lost executors, but large tables are
+    stored in columns and compressed. The files stay until the folder is cleared.
+    """
+    shared = table.sparkSession.sparkContext.getCheckpointDir()
+    if not shared:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    path = f"{shared}/table-{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def small_or_shuffled(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow table for broadcast if it has at most ``rows`` rows.
 

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from revertscope.llm.frames import slices, small_or_shuffled, utf8
+from revertscope.llm.frames import saved, slices, small_or_shuffled, utf8
 
 #: Bits of the narrow sketch that goes with each set.
 SKETCH_BITS = 512
@@ -195,12 +195,14 @@ def near_copy_groups(
     block = Window.partitionBy("key")
     shared = (
         _keys(documents, text, words, percent)
-        .withColumns({"hub": F.min("set").over(block), "most": F.max("set").over(block)})
-        .where(F.col("hub") < F.col("most")).drop("most").checkpoint()
+        .withColumns({"hub": F.min("set").over(block), "most": F.max("set").over(block), "several": F.count("*").over(block) > 2})
+        .where(F.col("hub") < F.col("most")).drop("most")
     )
+    shared = saved(shared)
     known = sets.join(small_or_shuffled(shared.select("set").distinct()), "set", "left_semi").checkpoint()
     wanted = small_or_shuffled(known.select("set", F.col("doc").alias(doc_id)))
-    texts = documents.select(doc_id, F.col(text).alias("text")).join(wanted, doc_id).select("set", "text").dropDuplicates(["set"]).checkpoint()
+    texts = documents.select(doc_id, F.col(text).alias("text")).join(wanted, doc_id).select("set", "text").dropDuplicates(["set"])
+    texts = saved(texts)
 
     def linked(pairs: DataFrame) -> DataFrame:
         a, b = known.alias("a"), known.alias("b")
@@ -213,7 +215,8 @@ def near_copy_groups(
     links = linked(shared.where(F.col("set") != F.col("hub")).select(F.col("hub").alias("a"), F.col("set").alias("b")))
     groups = components(links)
 
-    grouped = shared.join(groups, F.col("set") == F.col("node"), "left").select("key", "set", "hub", F.coalesce("label", "set").alias("label"))
+    # Where only two sets share a block, the comparison above was all there is.
+    grouped = shared.where("several").join(groups, F.col("set") == F.col("node"), "left").select("key", "set", "hub", F.coalesce("label", "set").alias("label"))
     apart = (
         grouped.withColumns({"low": F.min("label").over(block), "high": F.max("label").over(block)})
         .where(F.col("low") < F.col("high")).join(known, "set").select("key", "set", "hub", "label", "n", "sketch").checkpoint()

@@ -30,8 +30,9 @@ from tokenizers import Tokenizer
 
 from revertscope.llm.frames import slices, utf8
 
-#: Words that a task remembers the ids of.
-WORDS_IN_MEMORY = 900_000
+#: Words that a task remembers the ids of, and those that the process keeps for later tasks.
+WORDS_IN_MEMORY = 600_000
+CORES_IN_MEMORY = 350_000
 #: Tokens waiting to be packed together; more give fewer cuts, and take more memory.
 TOKENS_IN_POOL = 1_000_000
 
@@ -74,10 +75,11 @@ class WordIds:
         # Special tokens are found by their exact spelling; other text may as well be in lower case.
         split = [(x if b"<|" in x else x.lower()).split() for x in texts]
         new = set().union(*split).difference(self.words)
-        if len(self.words) + len(self.cores) + len(new) > WORDS_IN_MEMORY:
+        if len(self.words) + len(new) > WORDS_IN_MEMORY:
             self.words.clear()
-            self.cores.clear()
             new = set().union(*split)
+        if len(self.cores) > CORES_IN_MEMORY:
+            self.cores.clear()
         parts = {w: self._parts(w) for w in new}
         unknown = list(set().union(*parts.values()).difference(self.cores))
         model, mixed = self.tokenizer.model, []
@@ -229,6 +231,7 @@ def pack_documents(
                 waiting = 0
         if pool:
             yield from packed(last=True)
+        encode.words.clear()
 
     schema = f"`{doc_id}` {kind}, " + ", ".join(f"{c} long" for c in names[1:-1]) + ", ids binary"
     return documents.select(F.col(doc_id), F.col(text).cast("string")).mapInArrow(pack, schema)
