@@ -75,11 +75,13 @@ def _spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _grams(buffer: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    """The ``length`` bytes that end at each position as one number, after a leading one."""
-    at = np.maximum(at, length - 1)
+    """The ``length`` bytes that end at each position as one number, after a leading one.
+
+    Meaningless for positions with less before them.
+    """
     key = np.ones(len(at), np.int64)
     for back in range(length - 1, -1, -1):
-        key = key << 8 | buffer[at - back]
+        key = key << 8 | buffer[np.maximum(at - back, 0)]
     return key
 
 

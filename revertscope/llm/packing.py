@@ -51,7 +51,7 @@ def _packed(ids: Sequence[int]) -> bytes:
 def _is_plain(word: bytes) -> bool:
     """Whether all are composed lower-case letters of the Latin alphabets."""
     if word.isascii():
-        return word.isalpha()
+        return word.isalpha() and word.islower()
     text = word.decode()
     return text.isalpha() and max(text) < "\u0250" and text == text.lower() and is_normalized("NFC", text)
 
