@@ -11,17 +11,17 @@ NOON = dt.datetime(2024, 1, 1, 12, 0, 0)
 SAMPLE = (
     "== Three-Revert Rule violations ==\n"
     "\n"
-    "* '''Article''': [[Test Article]]\n"
-    "  * '''User''': [[User:ExampleUser]]\n"
+    "* '''Article''': [[Lake Ferry]]\n"
+    "  * '''User''': [[User:Harbour Clerk]]\n"
     "  * '''Reverts (24h)''': 3\n"
     "  * '''Last revert''': 2024-01-01 12:00:00 (UTC)\n"
     "\n"
     "\n"
     "== Mutual revert edit wars ==\n"
     "\n"
-    "* '''Article''': [[Edit War Page]]\n"
-    "  * '''User A''': [[User:UserA]] (2 reverts)\n"
-    "  * '''User B''': [[User:UserB]] (2 reverts)\n"
+    "* '''Article''': [[Old Mill Road]]\n"
+    "  * '''User A''': [[User:Quill]] (2 reverts)\n"
+    "  * '''User B''': [[User:Tansy]] (2 reverts)\n"
     "  * '''Last interaction''': 2024-01-01 12:00:00 (UTC)\n"
 )
 
@@ -35,8 +35,8 @@ def _mutual(spark, rows):
 
 
 def test_sample_report(spark):
-    three = _three(spark, [("Test Article", "ExampleUser", NOON, 3)])
-    wars = _mutual(spark, [("Edit War Page", "UserA", "UserB", 2, 2, NOON)])
+    three = _three(spark, [("Lake Ferry", "Harbour Clerk", NOON, 3)])
+    wars = _mutual(spark, [("Old Mill Road", "Quill", "Tansy", 2, 2, NOON)])
     text = report.render_report(three, wars).first().report
     assert text == report.DEFAULT_PREAMBLE + SAMPLE
     assert text.endswith("\n") and not text.endswith("\n\n")
@@ -73,7 +73,7 @@ def test_entries_follow_case_order_across_days_and_hidden_user_prints_none(spark
 
 
 def test_write_and_read_back_exactly(spark, scratch):
-    three = _three(spark, [("Test Article", "ExampleUser", NOON, 3)])
+    three = _three(spark, [("Lake Ferry", "Harbour Clerk", NOON, 3)])
     rendered = report.render_report(three, _mutual(spark, []))
     report.write_report(rendered, f"{scratch}/report")
     assert report.read_report(spark, f"{scratch}/report").first().report == rendered.first().report
