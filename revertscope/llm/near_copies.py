@@ -14,7 +14,8 @@ is cut anew with other hashes as well, so no pair is missed.
 
 Sets that share a block are not all paired. Each is first compared with the
 least of them. Only where that leaves several groups in a block are sets of
-different groups compared, after a narrow sketch has ruled out what it can.
+different groups compared. Texts are read only for pairs that a narrow sketch,
+and then one as wide as the set is large, cannot rule out.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from revertscope.llm.frames import saved, slices, small_or_shuffled, utf8
 
@@ -89,29 +91,38 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
             if blocks - len(starts) < blocks - most:
                 break
             level += 1
-            hashes = np.sort(_mix(shingles + np.uint64(level) * MIX))
+            hashes = np.sort(_mix(shingles + np.multiply(MIX, np.array([level], np.uint64))))
     return np.concatenate(keys)
 
 
-def _sketch(shingles: np.ndarray) -> np.ndarray:
-    bits = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
-    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+def _wide_sketch(shingles: np.ndarray) -> np.ndarray:
+    """The set's parity sketch in bytes, of at least as many bits as it has shingles."""
+    bits = max(SKETCH_BITS, 1 << len(shingles).bit_length())
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8))
+
+
+def _folded(sketch: np.ndarray, size: int) -> np.ndarray:
+    """The sketch that the same set has in ``size`` bytes."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, size))
 
 
 def _profiles(documents: DataFrame, doc_id: str, text: str, words: int) -> DataFrame:
-    """Per document: its id as ``doc``, the number of shingles, the set's id and its narrow sketch."""
+    """Per document: its id as ``doc``, the number of shingles, the set's id and its two sketches."""
 
     def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             sets = [shingle_set(x, words) for x in utf8(part[1])]
+            wide = [_wide_sketch(s) for s in sets]
             yield pa.RecordBatch.from_arrays([
                 part[0], pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
-                pa.array([_sketch(s) for s in sets], pa.list_(pa.int64())),
-            ], ["doc", "n", "set", "sketch"])
+                pa.array([_folded(s, SKETCH_BITS // 8).view(np.int64) for s in wide], pa.list_(pa.int64())),
+                pa.array([s.tobytes() for s in wide], pa.binary()),
+            ], ["doc", "n", "set", "sketch", "wide"])
 
     kind = documents.schema[doc_id].dataType.simpleString()
-    return documents.select(doc_id, F.col(text).cast("string")).mapInArrow(profile, f"doc {kind}, n long, set long, sketch array<long>")
+    return documents.select(doc_id, F.col(text).cast("string")).mapInArrow(profile, f"doc {kind}, n long, set long, sketch array<long>, wide binary")
 
 
 def _keys(documents: DataFrame, text: str, words: int, percent: int) -> DataFrame:
@@ -146,12 +157,40 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return (100 * F.least(na, nb) >= percent * F.greatest(na, nb)) & (bits * (100 + percent) <= (na + nb) * (100 - percent))
 
 
+def _left_by_wide_sketches(pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose wide sketches differ in few enough bits; ``both`` is the sum of their sizes."""
+
+    def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            keep = []
+            for both, *wide in zip(*(part[c].to_pylist() for c in ("both", "wide_a", "wide_b")), strict=True):
+                size = min(map(len, wide))
+                a, b = (_folded(np.frombuffer(x, np.uint8), size) for x in wide)
+                keep.append(int.from_bytes((a ^ b).tobytes()).bit_count() * (100 + percent) <= both * (100 - percent))
+            yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return pairs.select("a", "b", "both", "wide_a", "wide_b").mapInArrow(check, "a long, b long")
+
+
+def _texts_of_sets(texts: DataFrame, words: int) -> DataFrame:
+    """The compressed ``text`` of each ``set``; texts that have another set, under a repeated id, are left out."""
+
+    def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        small = ZstdCompressor()
+        for part in slices(batches):
+            rows = [(s, small.compress(x)) for s, x in zip(part[0].to_pylist(), utf8(part[1]), strict=True) if set_id(shingle_set(x, words)) == s]
+            yield pa.RecordBatch.from_arrays([pa.array([s for s, _ in rows], pa.int64()), pa.array([x for _, x in rows], pa.binary())], ["set", "text"])
+
+    return texts.select("set", F.col("text").cast("string")).mapInArrow(compress, "set long, text binary").dropDuplicates(["set"])
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of sets whose similarity is ``percent`` or more; ``texts`` has one text per set."""
+    """The pairs ``a, b`` of sets whose similarity is ``percent`` or more; ``texts`` has one compressed text per set."""
 
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole = ZstdDecompressor()
         for part in slices(batches):
-            left, right = ([shingle_set(x, words) for x in utf8(part[c])] for c in ("text_a", "text_b"))
+            left, right = ([shingle_set(whole.decompress(x), words) for x in part[c].to_pylist()] for c in ("text_a", "text_b"))
             both = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(left, right, strict=True)], np.int64)
             either = np.array([len(a) + len(b) for a, b in zip(left, right, strict=True)], np.int64) - both
             yield part.select(["a", "b"]).filter(pa.array(100 * both >= percent * either))
@@ -190,7 +229,7 @@ def near_copy_groups(
     Null texts and texts without words link with nothing.
     """
     profiles = _profiles(documents, doc_id, text, words).checkpoint()
-    sets = profiles.where(F.col("set").isNotNull()).groupBy("set").agg(F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+    sets = profiles.where(F.col("set").isNotNull()).groupBy("set").agg(F.min("doc").alias("doc"), *(F.first(c).alias(c) for c in ("n", "sketch", "wide")))
 
     block = Window.partitionBy("key")
     shared = (
@@ -201,16 +240,16 @@ def near_copy_groups(
     shared = saved(shared)
     known = sets.join(small_or_shuffled(shared.select("set").distinct()), "set", "left_semi").checkpoint()
     wanted = small_or_shuffled(known.select("set", F.col("doc").alias(doc_id)))
-    texts = documents.select(doc_id, F.col(text).alias("text")).join(wanted, doc_id).select("set", "text").dropDuplicates(["set"])
-    texts = saved(texts)
+    texts = saved(_texts_of_sets(documents.select(doc_id, F.col(text).alias("text")).join(wanted, doc_id), words))
 
     def linked(pairs: DataFrame) -> DataFrame:
         a, b = known.alias("a"), known.alias("b")
         likely = (
             pairs.distinct().alias("p").join(a, F.col("p.a") == F.col("a.set")).join(b, F.col("p.b") == F.col("b.set"))
-            .where(_may_link("a", "b", percent)).select("p.a", "p.b")
+            .where(_may_link("a", "b", percent))
+            .select("p.a", "p.b", (F.col("a.n") + F.col("b.n")).alias("both"), F.col("a.wide").alias("wide_a"), F.col("b.wide").alias("wide_b"))
         )
-        return _verified(likely, texts, words, percent).checkpoint()
+        return _verified(_left_by_wide_sketches(likely, percent), texts, words, percent).checkpoint()
 
     links = linked(shared.where(F.col("set") != F.col("hub")).select(F.col("hub").alias("a"), F.col("set").alias("b")))
     groups = components(links)

@@ -96,6 +96,14 @@ def test_near_copies_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == {i: (len(s), root(i)) for i, s in enumerate(sets)}
 
 
+def test_near_copies_under_a_repeated_id(spark):
+    """Two texts share an id; each is compared by its own words."""
+    first, second = (" ".join(f"{w}{i}" for i in range(300)) for w in "ab")
+    rows = [(1, first), (1, second), (2, first + " more"), (3, second + " more"), (4, "of its own " + second[:900])]
+    found = near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.component_id) for r in found.collect()) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_language_of_held_out_texts(spark):
     rows = [(i, t, lang) for lang in WORDS for i, t in enumerate(texts(40, lang))]
     model = language_id.fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
