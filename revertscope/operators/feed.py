@@ -188,7 +188,7 @@ def reject_reason(changes: DataFrame) -> Column:
     return (
         F.when(parse_feed_timestamp(changes["timestamp"]).isNull(), F.lit("bad_timestamp"))
         .when(changes["type"].isin(*EDIT_TYPES) & (changes["revid"] == 0), F.lit("missing_revid"))
-        .when(F.coalesce(changes["title"], F.lit("")).rlike(r"^\s*$"), F.lit("missing_title"))
+        .when(F.coalesce(changes["title"], F.lit("")).rlike(r"(?U)^\s*\z"), F.lit("missing_title"))
     )
 
 

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from revertscope import schemas
+from revertscope.functions.names import normal_form
 from revertscope.operators import feed
 
 CLASSIFY = [
@@ -123,7 +124,7 @@ def test_quarantine_reasons_in_order(spark):
         dict(timestamp="bad", revid=0),
         dict(type="new", revid=0),
         dict(type="log", revid=0),
-        dict(title="   "),
+        dict(title=" \u3000 "),
         dict(),
     ]
     good, rejects = feed.quarantine_bad_changes(_changes(spark, rows))
@@ -131,6 +132,11 @@ def test_quarantine_reasons_in_order(spark):
     assert sorted(r.rcid for r in good.collect()) == [3, 5]
 
 
+def test_normal_form_trims_ideographic_and_no_break_spaces(spark):
+    names = spark.createDataFrame([("\u3000東京_Tower\u00a0",), (" 東京 tower\n",)], "name string")
+    assert {r[0] for r in names.select(normal_form(names["name"])).collect()} == {"東京 tower"}
+
+
 def test_latest_changes_ranks_newest_first(spark):
     rows = [
         dict(rcid=1, timestamp="2024-01-01T00:00:01Z", revid=5),
