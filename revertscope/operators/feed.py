@@ -69,6 +69,17 @@ def dedupe_changes(changes: DataFrame, keep: str = "first") -> DataFrame:
     )
 
 
+def first_copies(changes: DataFrame, **values: Column) -> DataFrame:
+    """One row per rcid with ``values`` as the copy landed first has them.
+
+    Only these values are shuffled, so pass flags and times rather than the
+    texts they come from. Of copies landed at the same instant the least counts.
+    """
+    row = F.struct(changes["received_at"].alias("_landed"), *[value.alias(name) for name, value in values.items()])
+    first = changes.groupBy("rcid").agg(F.min(row).alias("_row"))
+    return first.select("rcid", *[F.col(f"_row.{name}").alias(name) for name in values])
+
+
 def revert_flags(
     comment: Column,
     tags: Column,
@@ -202,17 +213,23 @@ def quarantine_bad_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, rejects
 
 
-def analysis_changes(changes: DataFrame, **keywords: Sequence[str]) -> DataFrame:
+def analysis_changes(
+    changes: DataFrame, *columns: str, types: Sequence[str] | None = None, **keywords: Sequence[str]
+) -> DataFrame:
     """The change set behind the feed statistics.
 
     One row per rcid (first landed copy), usable timestamp, article namespace,
-    no bots; with ``ts``, ``day`` and the two revert flags.
+    no bots, of the given ``types`` if any; with ``ts``, ``day``, the two revert
+    flags and ``columns``.
     """
-    df = dedupe_changes(changes)
-    df = df.withColumn("ts", parse_feed_timestamp(F.col("timestamp"))).where(F.col("ts").isNotNull())
-    df = filter_bots(filter_namespace(df, DEFAULT_NAMESPACE))
-    df = with_revert_flags(df, **keywords)
-    return df.withColumn("day", F.to_date("ts"))
+    ts = parse_feed_timestamp(changes["timestamp"])
+    revert, vandalism = revert_flags(changes["comment"], changes["tags"], **keywords)
+    counts = ts.isNotNull() & (changes["ns"] == DEFAULT_NAMESPACE) & not_bot(changes["bot"])
+    if types is not None:
+        counts = counts & changes["type"].isin(*types)
+    values = {"ts": ts, "is_revert": revert, "is_vandalism_revert": vandalism, **{c: changes[c] for c in columns}}
+    first = first_copies(changes, _counts=counts, **values)
+    return first.where("_counts").drop("_counts").withColumn("day", F.to_date("ts"))
 
 
 def latest_changes(changes: DataFrame, n: int = 50) -> DataFrame:

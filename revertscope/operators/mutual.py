@@ -68,9 +68,11 @@ def revert_pairs(countable: DataFrame, window_hours: float = DEFAULT_WINDOW_HOUR
     return pairs.select("article", "user_a", "user_b", "ts_a", "ts_b", "revid_a", "revid_b")
 
 
-def _partner_counts(events: DataFrame, window_us: int, payload: list[str]) -> DataFrame:
+def _partner_counts(events: DataFrame, window_us: int, payload: list[str], both_ways: bool) -> DataFrame:
     """For each event and each other editor active near it on the article, that
-    editor's weighted events within ``[t - window, t + window]``.
+    editor's weighted events within ``[t - window, t + window]`` as ``n_partner``
+    and the latest of them as ``latest``. Unless ``both_ways``, only editors
+    after the event's own by name are looked up.
 
     ``events``: ``article, user, timestamp, _us, w`` plus ``payload``. Partner
     editors come from a distinct list of (article, day bucket, editor), so an
@@ -85,7 +87,7 @@ def _partner_counts(events: DataFrame, window_us: int, payload: list[str]) -> Da
     active = nb.select("article", near.alias("_nb"), F.col("user").alias("partner")).distinct()
     lookups = (
         nb.join(active, ["article", "_nb"])
-        .where(F.col("user") != F.col("partner"))
+        .where(F.col("user") != F.col("partner") if both_ways else F.col("user") < F.col("partner"))
         .select(
             "article",
             F.col("partner").alias("_u"),
@@ -97,10 +99,12 @@ def _partner_counts(events: DataFrame, window_us: int, payload: list[str]) -> Da
             *payload,
         )
     )
-    points = nb.select("article", F.col("user").alias("_u"), near.alias("_nb"), F.col("_us").alias("_t"), F.col("w").alias("_ew"))
+    points = nb.select("article", F.col("user").alias("_u"), near.alias("_nb"), F.col("_us").alias("_t"), F.col("w").alias("_ew"), F.col("timestamp").alias("_ets"))
     stream = points.unionByName(lookups, allowMissingColumns=True)
     frame = Window.partitionBy("article", "_u", "_nb").orderBy("_t").rangeBetween(-window_us, window_us)
-    counted = stream.withColumn("n_partner", F.coalesce(F.sum("_ew").over(frame), F.lit(0)))
+    counted = stream.withColumns(
+        {"n_partner": F.coalesce(F.sum("_ew").over(frame), F.lit(0)), "latest": F.max("_ets").over(frame)}
+    )
     return counted.where(F.col("_anchor").isNotNull()).select(
         "article",
         F.col("_anchor").alias("user"),
@@ -109,6 +113,7 @@ def _partner_counts(events: DataFrame, window_us: int, payload: list[str]) -> Da
         F.col("_anchor_w").alias("w"),
         *payload,
         "n_partner",
+        "latest",
     )
 
 
@@ -130,15 +135,12 @@ def pair_stats(countable: DataFrame, window_hours: float = DEFAULT_WINDOW_HOURS)
     reverts per day. Identical ``(article, user, timestamp)`` rows are weights.
     """
     window_us = interval_micros(window_hours, "hours")
-    counts = _partner_counts(_events(countable, []), window_us, [])
-    first = F.col("user") < F.col("partner")
-    stats = counts.groupBy(
-        "article", F.least("user", "partner").alias("user_a"), F.greatest("user", "partner").alias("user_b")
-    ).agg(
-        F.sum(F.when(first, F.col("w") * F.col("n_partner"))).alias("_pairs"),
-        F.max(F.when(F.col("n_partner") > 0, F.col("timestamp"))).alias("last_interaction"),
+    counts = _partner_counts(_events(countable, []), window_us, [], both_ways=False).where(F.col("n_partner") > 0)
+    stats = counts.groupBy("article", F.col("user").alias("user_a"), F.col("partner").alias("user_b")).agg(
+        F.sum(F.col("w") * F.col("n_partner")).alias("_pairs"),
+        F.max(F.greatest("timestamp", "latest")).alias("last_interaction"),
     )
-    return stats.where(F.col("_pairs") > 0).select(
+    return stats.select(
         "article",
         "user_a",
         "user_b",
@@ -180,7 +182,7 @@ def mutual_revert_cases_per_user(
     :func:`mutual_revert_cases`.
     """
     window_us = interval_micros(window_hours, "hours")
-    counts = _partner_counts(_events(countable, ["revid"]), window_us, ["revid"]).where(
+    counts = _partner_counts(_events(countable, ["revid"]), window_us, ["revid"], both_ways=True).where(
         F.col("n_partner") > 0
     )
     first = F.col("user") < F.col("partner")

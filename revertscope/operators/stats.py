@@ -23,10 +23,9 @@ from revertscope.functions.timestamps import (
 from revertscope.operators.feed import (
     EDIT_TYPES,
     analysis_changes,
-    dedupe_changes,
+    first_copies,
     is_bot,
-    qualifying_reverts,
-    with_revert_flags,
+    revert_flags,
 )
 from revertscope.operators import feed as feed_sql
 from revertscope.operators import history as history_sql
@@ -44,7 +43,7 @@ def _count_if(cond: Column) -> Column:
 
 def article_revert_daily(recent_changes: DataFrame) -> DataFrame:
     """Per article and UTC day: edits, reverts and vandalism reverts."""
-    ch = analysis_changes(recent_changes).where(F.col("type").isin(*EDIT_TYPES))
+    ch = analysis_changes(recent_changes, "title", types=EDIT_TYPES)
     return ch.groupBy(F.col("title").alias("article"), "day").agg(
         F.count(F.lit(1)).alias("edits"),
         _count_if(F.col("is_revert")).alias("reverts"),
@@ -54,7 +53,7 @@ def article_revert_daily(recent_changes: DataFrame) -> DataFrame:
 
 def article_revert_rates(recent_changes: DataFrame) -> DataFrame:
     """Per article: edits, reverts, revert share and distinct editors and reverters."""
-    ch = analysis_changes(recent_changes).where(F.col("type").isin(*EDIT_TYPES))
+    ch = analysis_changes(recent_changes, "title", "user", types=EDIT_TYPES)
     per_user = ch.groupBy("title", "user").agg(
         F.count(F.lit(1)).alias("e"), _count_if(F.col("is_revert")).alias("r")
     )
@@ -69,7 +68,7 @@ def article_revert_rates(recent_changes: DataFrame) -> DataFrame:
 
 def editor_revert_profile(recent_changes: DataFrame) -> DataFrame:
     """Per editor: edits, reverts, vandalism reverts, articles, first and last edit."""
-    ch = analysis_changes(recent_changes).where(F.col("type").isin(*EDIT_TYPES) & F.col("user").isNotNull())
+    ch = analysis_changes(recent_changes, "title", "user", types=EDIT_TYPES).where(F.col("user").isNotNull())
     return ch.groupBy("user").agg(
         F.count(F.lit(1)).alias("edits"),
         _count_if(F.col("is_revert")).alias("reverts"),
@@ -82,8 +81,9 @@ def editor_revert_profile(recent_changes: DataFrame) -> DataFrame:
 
 def tag_frequency(recent_changes: DataFrame) -> DataFrame:
     """Per distinct tag (as given): changes carrying it, and how many are reverts."""
-    ch = with_revert_flags(dedupe_changes(recent_changes))
-    tagged = ch.select(F.explode(F.array_distinct(F.col("tags"))).alias("tag"), "is_revert").where(
+    revert, _ = revert_flags(recent_changes["comment"], recent_changes["tags"])
+    ch = first_copies(recent_changes, tags=F.array_distinct(recent_changes["tags"]), is_revert=revert)
+    tagged = ch.select(F.explode("tags").alias("tag"), "is_revert").where(
         F.col("tag").isNotNull()
     )
     return tagged.groupBy("tag").agg(
@@ -94,18 +94,20 @@ def tag_frequency(recent_changes: DataFrame) -> DataFrame:
 def keyword_hit_counts(recent_changes: DataFrame) -> DataFrame:
     """For each default keyword: landed changes (one per rcid) it matches.
 
-    All 19 counts come from one pass; the wide row is then unpivoted.
+    All counts come from one pass, in which each change carries one bit per
+    keyword; the wide row is then unpivoted.
     """
-    ch = dedupe_changes(recent_changes)
     sets = [("tag", kw.TAG_KEYWORDS), ("summary", kw.SUMMARY_KEYWORDS), ("vandalism", kw.VANDALISM_KEYWORDS)]
-    aggs, stack = [], []
+    bits, aggs, stack = F.lit(0).cast("long"), [], []
     for i, (name, words) in enumerate(sets):
         for j, word in enumerate(words):
             alias = f"c_{i}_{j}"
             hit = kw.tags_match(F.col("tags"), [word]) if name == "tag" else kw.text_matches(F.col("comment"), [word])
-            aggs.append(_count_if(hit).alias(alias))
+            bit = F.lit(1 << len(stack)).cast("long")
+            bits = bits + F.when(hit, bit).otherwise(F.lit(0))
+            aggs.append(_count_if(F.col("hits").bitwiseAND(bit) != 0).alias(alias))
             stack.append((name, word, alias))
-    wide = ch.agg(*aggs)
+    wide = first_copies(recent_changes, hits=bits).agg(*aggs)
     rows = F.explode(
         F.array(
             *[
@@ -128,18 +130,19 @@ def namespace_type_breakdown(recent_changes: DataFrame) -> DataFrame:
 
 def bot_edit_share_daily(recent_changes: DataFrame) -> DataFrame:
     """Per UTC day: article edits (one per rcid, bots included) and the bot share."""
-    ch = dedupe_changes(recent_changes).withColumn("ts", parse_feed_timestamp(F.col("timestamp")))
-    ch = ch.where(F.col("ts").isNotNull() & (F.col("ns") == 0) & F.col("type").isin(*EDIT_TYPES))
+    article_edit = (F.col("ns") == 0) & F.col("type").isin(*EDIT_TYPES)
+    day = F.when(article_edit, F.to_date(parse_feed_timestamp(F.col("timestamp"))))
+    ch = first_copies(recent_changes, day=day, is_bot=is_bot(F.col("bot"))).where(F.col("day").isNotNull())
     return (
-        ch.groupBy(F.to_date("ts").alias("day"))
-        .agg(F.count(F.lit(1)).alias("edits"), _count_if(is_bot(F.col("bot"))).alias("bot_edits"))
+        ch.groupBy("day")
+        .agg(F.count(F.lit(1)).alias("edits"), _count_if(F.col("is_bot")).alias("bot_edits"))
         .withColumn("bot_share", (F.col("bot_edits") / F.col("edits")).cast("double"))
     )
 
 
 def anonymous_revert_share(recent_changes: DataFrame) -> DataFrame:
     """Per UTC day: reverts, reverts by anonymous editors, reverts by hidden names."""
-    ch = analysis_changes(recent_changes).where(F.col("is_revert"))
+    ch = analysis_changes(recent_changes, "anon", "user").where(F.col("is_revert"))
     return ch.groupBy("day").agg(
         F.count(F.lit(1)).alias("reverts"),
         _count_if(F.col("anon").isNotNull()).alias("anon_reverts"),
@@ -182,7 +185,7 @@ def revert_spike_alerts(recent_changes: DataFrame, min_reverts: int = 5, factor:
     Reverts are first counted per (article, hour), so the trailing-week window
     runs over at most one row per hour of an article's history.
     """
-    rv = qualifying_reverts(dedupe_changes(recent_changes)).where(F.col("ts").isNotNull())
+    rv = analysis_changes(recent_changes, "title").where(F.col("is_revert"))
     hourly = rv.groupBy(F.col("title").alias("article"), hour_start(F.col("ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("reverts")
     )
@@ -392,13 +395,14 @@ def poll_overlap(scanned: DataFrame) -> DataFrame:
 
     ``scanned`` is the outer scan (an ok response with no changes gives one
     row with NULL position). Responses are ordered by (requested_at,
-    response_id); the first response of each rcid comes from one aggregate, so
-    no response is compared with all earlier ones.
+    response_id); the first response of each rcid comes from one window, so
+    bodies are read once and no response is compared with all earlier ones.
     """
     order = F.struct("requested_at", "response_id")
-    first = scanned.where(F.col("rcid").isNotNull()).groupBy("rcid").agg(F.min(order).alias("_first"))
-    el = scanned.join(first, "rcid", "left")
-    repeated = F.col("_first").isNotNull() & (order > F.col("_first"))
+    # Changes without an rcid are never repeats; their response deals them out.
+    same_change = Window.partitionBy("rcid", F.when(F.col("rcid").isNull(), F.col("response_id")))
+    el = scanned.select("response_id", "requested_at", "position", "rcid").withColumn("_first", F.min(order).over(same_change))
+    repeated = F.col("rcid").isNotNull() & (order > F.col("_first"))
     per = el.groupBy("response_id", "requested_at").agg(
         F.count("position").alias("changes"), _count_if(F.col("position").isNotNull() & repeated).alias("repeated")
     )

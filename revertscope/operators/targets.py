@@ -14,24 +14,28 @@ from pyspark.sql import functions as F
 from revertscope import schemas
 from revertscope.functions.timestamps import epoch_micros, parse_feed_timestamp
 from revertscope.operators import feed as feed_sql
-from revertscope.operators.feed import EDIT_TYPES, as_revert_rows, dedupe_changes, qualifying_reverts
+from revertscope.operators.feed import (
+    DEFAULT_NAMESPACE,
+    EDIT_TYPES,
+    as_revert_rows,
+    first_copies,
+    not_bot,
+    qualifying_reverts,
+    revert_flags,
+)
 
 
 def _parents(changes: DataFrame) -> DataFrame:
-    """One row per non-zero revision id: its editor and parsed time.
+    """One row per non-zero revision id: its editor and time.
 
     When several changes carry a revision, an edit or page creation wins over
     other types, then the smallest rcid.
     """
-    priority = F.when(F.col("type").isin(*EDIT_TYPES), 0).otherwise(1)
-    row = F.struct(
-        F.col("user").alias("user"),
-        parse_feed_timestamp(F.col("timestamp")).alias("ts"),
-    )
+    row = F.struct("user", "ts")
     return (
         changes.where(F.col("revid") != 0)
         .groupBy("revid")
-        .agg(F.min_by(row, F.struct(priority, F.col("rcid"))).alias("_p"))
+        .agg(F.min_by(row, F.struct("priority", "rcid")).alias("_p"))
         .select(
             F.col("revid").alias("_parent_revid"),
             F.col("_p.user").alias("reverted_user"),
@@ -46,10 +50,21 @@ def revert_targets(recent_changes: DataFrame) -> DataFrame:
     Reverts follow the revert-history extraction rules over one row per rcid.
     ``self_revert`` is true when both editors are known and equal as given.
     """
-    changes = dedupe_changes(recent_changes)
-    reverts = qualifying_reverts(changes).where(F.col("ts").isNotNull() & (F.col("old_revid") != 0))
+    revert, _ = revert_flags(F.col("comment"), F.col("tags"))
+    qualifies = revert & (F.col("ns") == DEFAULT_NAMESPACE) & not_bot(F.col("bot"))
+    changes = first_copies(
+        recent_changes,
+        qualifies=qualifies,
+        article=F.when(qualifies, F.col("title")),
+        user=F.col("user"),
+        revid=F.col("revid"),
+        old_revid=F.col("old_revid"),
+        ts=parse_feed_timestamp(F.col("timestamp")),
+        priority=F.when(F.col("type").isin(*EDIT_TYPES), 0).otherwise(1),
+    )
+    reverts = changes.where(F.col("qualifies") & F.col("ts").isNotNull() & (F.col("old_revid") != 0))
     reverts = reverts.select(
-        F.col("title").alias("article"),
+        "article",
         "revid",
         F.col("user").alias("reverter"),
         F.col("ts").alias("timestamp"),

@@ -282,9 +282,7 @@ def validate_responses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def response_status_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    responses = read_rc_responses(spark, base_dir)
-    validated = _validate(responses).join(responses.select("response_id", "requested_at"), "response_id")
-    return stats.response_status_daily(validated)
+    return stats.response_status_daily(_validate(read_rc_responses(spark, base_dir), keep_columns=("requested_at",)))
 
 
 def poll_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
