@@ -76,7 +76,11 @@ def _bands(percent: int) -> tuple[int, ...]:
 
 
 def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Numbers of which two sets share one at least if they are ``percent`` similar."""
+    """Numbers of which two sets share one at least if they are ``percent`` similar.
+
+    They have 48 bits, which keeps the shuffle small. Sets that share one by
+    chance are told apart by their sketches.
+    """
     bands, keys = _bands(percent), []
     own = bisect_right(bands, len(shingles)) - 1
     for band in (own, own + 1):
@@ -87,7 +91,7 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
             block = ((hashes >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
             starts = np.flatnonzero(np.diff(block, prepend=np.uint64(blocks)))
             place = block[starts] + np.uint64(band << 48) + np.uint64(level << 40)
-            keys.append(_mix(np.bitwise_xor.reduceat(hashes, starts) + _mix(place * MIX)))
+            keys.append(_mix(np.bitwise_xor.reduceat(hashes, starts) + _mix(place * MIX)) >> np.uint64(16))
             if blocks - len(starts) < blocks - most:
                 break
             level += 1
@@ -239,8 +243,6 @@ def near_copy_groups(
     )
     shared = saved(shared)
     known = sets.join(small_or_shuffled(shared.select("set").distinct()), "set", "left_semi").checkpoint()
-    wanted = small_or_shuffled(known.select("set", F.col("doc").alias(doc_id)))
-    texts = saved(_texts_of_sets(documents.select(doc_id, F.col(text).alias("text")).join(wanted, doc_id), words))
 
     def linked(pairs: DataFrame) -> DataFrame:
         a, b = known.alias("a"), known.alias("b")
@@ -249,7 +251,11 @@ def near_copy_groups(
             .where(_may_link("a", "b", percent))
             .select("p.a", "p.b", (F.col("a.n") + F.col("b.n")).alias("both"), F.col("a.wide").alias("wide_a"), F.col("b.wide").alias("wide_b"))
         )
-        return _verified(_left_by_wide_sketches(likely, percent), texts, words, percent).checkpoint()
+        left = _left_by_wide_sketches(likely, percent).checkpoint()
+        sides = left.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+        wanted = known.select("set", F.col("doc").alias(doc_id)).join(sides, "set", "left_semi").checkpoint()
+        texts = _texts_of_sets(documents.select(doc_id, F.col(text).alias("text")).join(small_or_shuffled(wanted), doc_id), words)
+        return _verified(left, texts, words, percent).checkpoint()
 
     links = linked(shared.where(F.col("set") != F.col("hub")).select(F.col("hub").alias("a"), F.col("set").alias("b")))
     groups = components(links)
