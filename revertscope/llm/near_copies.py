@@ -276,7 +276,11 @@ def near_copy_groups(
         groups = components(links.union(more))
 
     labelled = profiles.join(groups, F.col("set") == F.col("node"), "left").select("doc", "n", F.coalesce("label", "set").alias("label"))
-    first = labelled.where(F.col("label").isNotNull()).groupBy("label").agg(F.min("doc").alias("first"))
-    return labelled.join(first, "label", "left").select(
+    # A document alone in its group is its own first one, so only real groups are looked up.
+    first = (
+        labelled.where(F.col("label").isNotNull()).groupBy("label").agg(F.min("doc").alias("first"), F.count("*").alias("members"))
+        .where("members > 1").select("label", "first").checkpoint()
+    )
+    return labelled.join(small_or_shuffled(first), "label", "left").select(
         F.col("doc").alias(doc_id), F.col("n").alias("n_shingles"), F.coalesce("first", "doc").alias("component_id")
     )
