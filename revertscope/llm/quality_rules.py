@@ -5,10 +5,13 @@ under a rule says more than one text does, but is noise for a host with few
 documents. So rates are shrunk towards the mean of all hosts with a beta prior
 whose strength is estimated from how much the hosts differ. Documents of hosts
 with a high shrunk rate are rejected along with those that fail by themselves.
+Repeated lines are common in good texts too, so they only count against a host.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +30,9 @@ RULES = {
     "many_symbols": lambda: 100 * F.col("n_symbols") > MAX_SYMBOLS * F.col("word_chars"),
     "duplicate_lines": lambda: 100 * F.col("n_dup_lines") > MAX_DUPLICATE_LINES * F.col("n_lines"),
 }
-#: Rules that reject a document by themselves.
+#: Rules that reject a document by themselves; ``base_failed`` tells of the first ones.
 BASE_RULES = ("few_words", "repeated_words")
+REJECTING_RULES = (*BASE_RULES, "many_symbols")
 
 
 def _repeated_words(found: Column) -> Column:
@@ -79,9 +83,9 @@ def measure(documents: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
-def base_failed() -> Column:
-    """Whether a measured row fails a rule that rejects it by itself."""
-    first, *more = (RULES[name]() for name in BASE_RULES)
+def fails_any(rules: Iterable[str]) -> Column:
+    """Whether a measured row fails one of the named rules."""
+    first, *more = (RULES[name]() for name in rules)
     for rule in more:
         first = first | rule
     return first
@@ -113,7 +117,10 @@ def rejected_hosts(measured: DataFrame, host: str = "source", limit: float = 0.8
 
 
 def judge(measured: DataFrame, hosts: DataFrame, host: str = "source") -> DataFrame:
-    """Add ``base_failed`` and ``kept`` to measured rows; ``hosts`` are the rejected ones."""
+    """Add ``base_failed`` and ``kept`` to measured rows; ``hosts`` are the rejected ones.
+
+    Kept are rows that fail none of ``REJECTING_RULES`` and are of no rejected host.
+    """
     bad = small_or_shuffled(hosts.select(F.col("host").alias("_host"), F.lit(True).alias("_bad")))
-    rows = measured.withColumn("base_failed", base_failed()).join(bad, F.col(host) == F.col("_host"), "left")
-    return rows.withColumn("kept", ~F.col("base_failed") & F.col("_bad").isNull()).drop("_host", "_bad")
+    rows = measured.withColumn("base_failed", fails_any(BASE_RULES)).join(bad, F.col(host) == F.col("_host"), "left")
+    return rows.withColumn("kept", ~fails_any(REJECTING_RULES) & F.col("_bad").isNull()).drop("_host", "_bad")

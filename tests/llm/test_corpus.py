@@ -147,6 +147,16 @@ def test_hosts_with_many_failures_are_rejected(spark, odd):
     assert quality_rules.measure(odd).count() == odd.count()
 
 
+def test_texts_full_of_symbols_are_rejected_on_any_host(spark):
+    good = " ".join(f"word{i}" for i in range(60))
+    lines = "\n".join([good, "again", "again", "again"])
+    rows = [(i, good, "fine.example") for i in range(50)] + [(100, good + " #|$%" * 20, "fine.example"), (101, good + " #|$%" * 20, None), (102, lines, "fine.example")]
+    measured = quality_rules.measure(spark.createDataFrame(rows, "doc_id long, text string, source string")).checkpoint()
+    judged = quality_rules.judge(measured, quality_rules.rejected_hosts(measured))
+    assert sorted(r.doc_id for r in judged.where("not kept").collect()) == [100, 101]
+    assert judged.where("base_failed").count() == 0
+
+
 def test_personal_data_spans_and_masks(spark, odd):
     # Made-up contacts and well-known test numbers.
     text = "é mail a.b@c.org,d@e.f.g card 4111 1111 1111 1111 or 4111111111111112 ip 10.0.0.256 10.0.0.25 tel +44 20 7946 0958 IBAN GB82 WEST 1234 5698 7654 32"
