@@ -171,6 +171,17 @@ def test_personal_data_spans_and_masks(spark, odd):
     assert sorted(map(str, personal_data.mask_personal_data(odd).collect())) == sorted(map(str, odd.collect()))
 
 
+def test_iban_ends_where_its_country_says(spark):
+    # Published example numbers in made-up sentences; the last two have a wrong digit and a wrong length.
+    codes = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947", "FR14 2004 1010 0505 0001 3M02 606", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    texts = [f"{code}{after}" for code in codes for after in (" BIC: X", " 12 000", " A", "", ".")]
+    rows = [(i, f"to {t}") for i, t in enumerate(texts)] + [(100, "DE88 3704 0044 0532 0130 00 BIC"), (101, "DE89 3704 0044 0532 0130 001")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: [r.text[s.start : s.end] for s in r.personal_data if s.kind == "iban"] for r in personal_data.find_personal_data(df).collect()}
+    assert found == {i: [codes[i // 5]] for i in range(len(texts))} | {100: [], 101: []}
+    assert personal_data.mask_personal_data(df.where("doc_id = 0")).first().text == "to [iban] BIC: X"
+
+
 def test_fingerprints_estimate_likeness(spark):
     a = [f"w{i}" for i in range(400)]
     b = a[:300] + [f"v{i}" for i in range(100)]
