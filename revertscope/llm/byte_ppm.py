@@ -1,14 +1,20 @@
 """Language-model scores by prediction by partial matching (PPM) over bytes.
 
 Texts are read as tokens: words between ASCII white space, A-Z in lower case,
-then one end mark. The model is a trie of byte contexts within a word, up to
-``order`` bytes long and starting at the blank before the word. The chance of
-the next byte comes from the longest known context. A byte not seen there costs
-an escape (as likely as the share of distinct followers) and is then looked up
-in the next shorter context, where the bytes that the longer one would have
-coded are excluded. The same counts also give a unigram base score
-with add-one smoothing. That one gives every unknown word the same chance, as if
-there were only one, while the trie spells unknown words out.
+then one end mark. A text is spelled as its tokens with a blank between them,
+and every byte is predicted from the ``order`` bytes before it, across blanks; a
+text begins after end marks. The chance of the next byte comes from the longest
+known context. A byte not seen there costs an escape (as likely as the share of
+distinct followers) and is then looked up in the next shorter context, where the
+bytes that the longer one would have coded are excluded.
+
+A gram is a context and the byte after it, as one number. All grams of the
+training texts stay in a Spark table, however many there are. The most common
+ones are also broadcast, which saves most of the joins and changes no score.
+
+A unigram base score with add-one smoothing goes with it. That one gives every
+unknown word the same chance, as if there were only one, while the grams spell
+unknown words out.
 """
 
 from __future__ import annotations
@@ -20,10 +26,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revertscope.llm.frames import slices, utf8
+from revertscope.llm.frames import saved, slices, utf8
 
 #: The end mark. White space never occurs in a word, so no word equals it.
 END = b"\n"
@@ -31,6 +37,12 @@ END = b"\n"
 #: Distinct tokens that a task keeps in memory before it passes counts on or starts anew.
 TOKENS_IN_MEMORY = 300_000
 
+#: Grams that a task collects before it counts them and passes the counts on.
+GRAMS_IN_MEMORY = 4_000_000
+
+#: Grams of up to this length are few (256 to this power at most), so their counts are sent to every executor.
+SHORT = 3
+
 
 def tokens(text: bytes) -> list[bytes]:
     """The words of a UTF-8 text in order, A-Z in lower case."""
@@ -61,28 +73,47 @@ def count_tokens(documents: DataFrame, text: str = "text") -> DataFrame:
     return found.groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def _spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All bytes to be coded for some tokens, in a buffer with the blank before each.
+def _last(length: int) -> int:
+    """The mask of a gram's last ``length`` bytes."""
+    return (1 << 8 * length) - 1
 
-    Returns the buffer, the positions of the coded bytes and how many bytes of context each has.
-    """
-    parts = [b" " + w if w == END else b" " + w + b" " for w in words]
+
+def _spelled(texts: list[list[bytes]], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The grams of all bytes of some texts, given as tokens with the end mark, and how many each text has."""
+    parts = [END * order + b" ".join(words) for words in texts]
     sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-    buffer = np.frombuffer(b"".join(parts), np.uint8).astype(np.int64)
-    depth = np.arange(len(buffer)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    at = np.flatnonzero(depth)
-    return buffer, at, depth[at]
+    buffer = np.frombuffer(b"".join(parts), np.uint8)
+    grams = np.zeros(len(buffer) - order, np.int64)
+    for i in range(order + 1):
+        grams <<= 8
+        grams |= buffer[i : len(grams) + i]
+    own = np.ones(len(grams), bool)
+    for i in range(order):  # The end marks before the next text are not coded.
+        own[np.cumsum(sizes)[:-1] - order + i] = False
+    return grams[own], sizes - order
+
+
+def count_grams(documents: DataFrame, text: str = "text", order: int = 6) -> DataFrame:
+    """``gram`` and how often it occurs, ``n``: every byte of every text after the ``order`` bytes before it."""
+    if not 1 <= order <= 6:
+        raise ValueError("order must be from 1 to 6")
 
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> pa.RecordBatch:
+            grams, n = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_pydict({"gram": grams, "n": n})
 
-def _grams(buffer: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    """The ``length`` bytes that end at each position as one number, after a leading one.
+        held: list[np.ndarray] = []
+        for part in slices(batches):
+            held.append(_spelled([[*tokens(x), END] for x in utf8(part.column(0))], order)[0])
+            if sum(map(len, held)) > GRAMS_IN_MEMORY:
+                yield rows()
+                held.clear()
+        if held:
+            yield rows()
 
-    Meaningless for positions with less before them.
-    """
-    key = np.ones(len(at), np.int64)
-    for back in range(length - 1, -1, -1):
-        key = key << 8 | buffer[np.maximum(at - back, 0)]
-    return key
+    found = documents.select(F.col(text).cast("string")).mapInArrow(count, "gram long, n long")
+    return found.groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 @dataclass(frozen=True)
@@ -94,25 +125,34 @@ class ByteModel:
     contexts: list[np.ndarray]
     escapes: list[np.ndarray]
 
-    def gram_scores(self, keys: list[np.ndarray], depth: np.ndarray) -> np.ndarray:
-        """log10 chances of bytes, from their grams of each length and their context lengths."""
-        total = np.zeros(len(depth))
-        open_ = np.ones(len(depth), bool)
-        for order in range(len(keys) - 1, -1, -1):
-            rows = np.flatnonzero(open_ & (depth >= order))
-            found, score = _look_up(self.grams[order], self.chances[order], keys[order][rows])
-            total[rows[found]] += score[found]
-            open_[rows[found]] = False
-            rest = rows[~found]
-            total[rest] += _look_up(self.contexts[order], self.escapes[order], keys[order][rest] >> 8)[1]
-        total[open_] -= math.log10(256)
+    def scores(self, grams: np.ndarray) -> np.ndarray:
+        """log10 chance of each gram's last byte after the others."""
+        total = np.zeros(len(grams))
+        left = np.arange(len(grams))
+        for order in range(len(self.grams) - 1, -1, -1):
+            keys = grams[left] & _last(order + 1)
+            found, score = _look_up(self.grams[order], self.chances[order], keys)
+            total[left] += score
+            left = left[~found]
+            total[left] += _look_up(self.contexts[order], self.escapes[order], keys[~found] >> 8)[1]
+        total[left] -= math.log10(256)
         return total
 
-    def word_scores(self, words: list[bytes]) -> np.ndarray:
-        """log10 chance of each token."""
-        buffer, at, depth = _spelled(words)
-        scores = self.gram_scores([_grams(buffer, at, k + 1) for k in range(len(self.grams))], depth)
-        return np.bincount(np.cumsum(depth == 1) - 1, scores, len(words))
+    def extended(self, grams: np.ndarray, counts: np.ndarray, order: int) -> ByteModel:
+        """This model with all further orders up to ``order``, from the counts of longer grams."""
+        model = ByteModel(*(list(x) for x in (self.grams, self.chances, self.contexts, self.escapes)))
+        for k in range(len(self.grams), order + 1):
+            keys, owner = np.unique(grams & _last(k + 1), return_inverse=True)
+            n = np.bincount(owner, counts, len(keys))
+            contexts, owner, followers = np.unique(keys >> 8, return_inverse=True, return_counts=True)
+            total = np.bincount(owner, n, len(contexts)) + followers
+            # What shorter contexts give to the bytes seen here is excluded after an escape.
+            left = np.maximum(1 - np.bincount(owner, 10.0 ** model.scores(keys), len(contexts)), 1e-9)
+            model.grams.append(keys)
+            model.chances.append(np.log10(n / total[owner]))
+            model.contexts.append(contexts)
+            model.escapes.append(np.log10(np.minimum(followers / total / left, 1.0)))
+        return model
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,115 +164,131 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[
     return found, np.where(found, values[at], 0.0)
 
 
-def _model(grams: np.ndarray, counts: np.ndarray, order: int) -> ByteModel:
-    model = ByteModel([], [], [], [])
-    for k in range(order + 1):
-        chosen = (grams >= 1 << 8 * (k + 1)) & (grams < 1 << 8 * (k + 2))
-        by_key = np.argsort(grams[chosen])
-        keys, n = grams[chosen][by_key], counts[chosen][by_key].astype(float)
-        contexts, owner, followers = np.unique(keys >> 8, return_inverse=True, return_counts=True)
-        total = np.bincount(owner, n, len(contexts)) + followers
-        # What shorter contexts give to the bytes seen here is excluded after an escape.
-        shorter = [(keys & ((1 << 8 * (j + 1)) - 1)) | 1 << 8 * (j + 1) for j in range(k)]
-        below = model.gram_scores(shorter, np.full(len(keys), k)) if k else np.full(len(keys), -math.log10(256))
-        left = np.maximum(1 - np.bincount(owner, 10.0**below, len(contexts)), 1e-9)
-        model.grams.append(keys)
-        model.chances.append(np.log10(n / total[owner]))
-        model.contexts.append(contexts)
-        model.escapes.append(np.log10(np.minimum(followers / total / left, 1.0)))
-    return model
-
-
-def fit_byte_model(counts: DataFrame, order: int = 6, max_grams: int = 1_000_000) -> ByteModel:
-    """Learn from a table of ``token`` and ``n`` as :func:`count_tokens` gives it.
-
-    All tokens count. The trie is sent to every executor, so its size is
-    bounded: while it has more than ``max_grams`` nodes, the rarest followers
-    are left to the escape. Contexts of at most one byte are always whole.
+def score_grams(wanted: DataFrame, grams: DataFrame, order: int = 6) -> DataFrame:
+    """``gram`` and ``score``, the log10 chance of its last byte after the others, for each distinct wanted one.
+
+    ``grams`` is the table of the training texts, cheap to read again. Grams
+    whose contexts end in the same bytes meet in one task, which so has all that
+    their longer contexts need.
     """
-    if not 1 <= order <= 6:
-        raise ValueError("order must be from 1 to 6")
+    few = grams.groupBy(F.col("gram").bitwiseAND(F.lit(_last(SHORT))).alias("gram")).agg(F.sum("n").alias("n")).toArrow()
+    short = ByteModel([], [], [], []).extended(few["gram"].to_numpy(), few["n"].to_numpy(), min(order, SHORT - 1))
+    shared = wanted.sparkSession.sparkContext.broadcast(short)
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(x["gram"].to_numpy(), x["n"].to_numpy()) for x in batches]
+        if parts:
+            keys, n = map(np.concatenate, zip(*parts, strict=True))
+            asked = keys[n == 0]
+            scores = shared.value.extended(keys[n > 0], n[n > 0], order).scores(asked)
+            yield pa.RecordBatch.from_pydict({"gram": asked, "score": scores})
 
-    def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            buffer, at, depth = _spelled(batch["token"].to_pylist())
-            weight = np.repeat(batch["n"].to_numpy(), np.diff(np.append(np.flatnonzero(depth == 1), len(depth))))
-            for length in range(1, order + 2):
-                deep = depth >= length - 1
-                keys, owner = np.unique(_grams(buffer, at[deep], length), return_inverse=True)
-                sums = np.bincount(owner, weight[deep], len(keys)).astype(np.int64)
-                yield pa.RecordBatch.from_pydict({"gram": keys, "n": sums})
-
-    grams = counts.mapInArrow(spell, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
-    least, kept = 1, grams
-    while kept.count() > max_grams:
-        least *= 2
-        kept = grams.where((F.col("n") >= least) | (F.col("gram") < 1 << 24))
-    found = kept.toArrow()
-    return _model(found["gram"].to_numpy(), found["n"].to_numpy(), order)
+    both = grams.select("gram", "n").union(wanted.select("gram").distinct().withColumn("n", F.lit(0).cast("long")))
+    return both.repartition(F.shiftright("gram", 8).bitwiseAND(F.lit(_last(SHORT)))).mapInArrow(score, "gram long, score double")
+
+
+@dataclass(frozen=True)
+class CommonGrams:
+    """Scores of common grams by a hash of the gram. Of those with the same hash one is kept."""
+
+    bits: int
+    grams: np.ndarray
+    scores: np.ndarray
+
+    @staticmethod
+    def _places(grams: np.ndarray, bits: int) -> np.ndarray:
+        return (grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).view(np.int64)
+
+    @classmethod
+    def of(cls, grams: DataFrame, most: int) -> CommonGrams:
+        """The most common grams of a table, at most ``most``."""
+        sizes = grams.groupBy("n").agg(F.count("*").alias("grams")).toPandas().sort_values("n", ascending=False)
+        least = sizes["n"][sizes["grams"].cumsum() <= most].min()
+        context = Window.partitionBy(F.shiftright("gram", 8))
+        chance = F.log10(F.col("n") / (F.sum("n").over(context) + F.count("*").over(context)))
+        found = grams.withColumn("score", chance).where(F.col("n") >= int(least)).toArrow() if least == least else None
+        bits = max(1, (2 * found.num_rows if found else 0).bit_length())
+        table = cls(bits, np.full(1 << bits, -1), np.zeros(1 << bits))
+        if found:
+            by_n = np.argsort(found["n"].to_numpy())
+            keys = found["gram"].to_numpy()[by_n]
+            kept = np.full(1 << bits, -1)
+            kept[cls._places(keys, bits)] = np.arange(len(keys))
+            used = kept >= 0
+            table.grams[used] = keys[kept[used]]
+            table.scores[used] = found["score"].to_numpy()[by_n][kept[used]]
+        return table
+
+    def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each gram is here, and its score or 0."""
+        at = self._places(grams, self.bits)
+        found = self.grams[at] == grams
+        return found, np.where(found, self.scores[at], 0.0)
 
 
 def score_texts(
     documents: DataFrame,
     counts: DataFrame,
-    model: ByteModel,
+    grams: DataFrame,
     doc_id: str = "doc_id",
     text: str = "text",
     frequent: int = 100_000,
+    order: int = 6,
+    frequent_grams: int = 2_000_000,
 ) -> DataFrame:
     """Score every row: ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
 
-    ``counts`` is the token table of the training texts, cheap to read again.
-    ``score`` is the log10 chance of the tokens under ``model``; ``base_score``
+    ``counts`` and ``grams`` are the tables that :func:`count_tokens` and
+    :func:`count_grams` (with the same ``order``) give for the training texts,
+    cheap to read again. ``score`` is the log10 chance of the text; ``base_score``
     sums log10((c + 1) / (N + V + 1)) over them. Null and empty texts are one
     end mark. Repeated rows are scored one by one.
 
-    The ``frequent`` most common tokens are broadcast. All others are joined by
-    token; each of them is too rare to make a hot key.
+    The ``frequent`` most common tokens and about ``frequent_grams`` grams are
+    broadcast. All others are joined; each of them is too rare to make a hot key.
     """
     spark = documents.sparkSession
     size = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
     n, v = size["n"] or 0, size["v"]
     common = counts.orderBy(F.desc("n"), "token").limit(frequent).toPandas()
     shared = spark.sparkContext.broadcast(
-        (model, dict(zip(map(bytes, common["token"]), np.log10(common["n"].to_numpy(float) + 1).tolist(), strict=True)))
+        (CommonGrams.of(grams, frequent_grams), dict(zip(map(bytes, common["token"]), np.log10(common["n"].to_numpy(float) + 1).tolist(), strict=True)))
     )
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known = shared.value
-        costs: dict[bytes, float] = {}
+        common_grams, known = shared.value
         for part in slices(batches):
             texts = [[*tokens(x), END] for x in utf8(part["_text"])]
-            new = list(set().union(*texts).difference(costs))
-            if len(costs) + len(new) > TOKENS_IN_MEMORY:
-                costs.clear()
-                new = list(set().union(*texts))
-            costs.update(zip(new, model.word_scores(new).tolist(), strict=True))
+            spelled, sizes = _spelled(texts, order)
+            owner = np.repeat(np.arange(len(texts)), sizes)
+            found, scores = common_grams.look_up(spelled)
+            ends = np.cumsum(np.bincount(owner[~found], minlength=len(texts)))
             rare = [[w for w in words if w not in known] for words in texts]
             yield pa.RecordBatch.from_arrays([
                 part["_row"],
                 pa.array([len(words) for words in texts], pa.int64()),
                 pa.array([math.fsum(known[w] for w in words if w in known) for words in texts]),
-                pa.array([math.fsum(map(costs.__getitem__, words)) for words in texts]),
+                pa.array(np.bincount(owner, scores, len(texts))),
                 pa.array(rare, pa.list_(pa.binary())),
-            ], ["_row", "n_tokens", "common_log", "score", "rare"])
+                pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), pa.array(spelled[~found])),
+            ], ["_row", "n_tokens", "common_log", "common_score", "rare", "rare_grams"])
 
     rows = documents.select(F.col(doc_id).alias("_row"), F.col(text).cast("string").alias("_text"))
     kind = rows.schema["_row"].dataType.simpleString()
-    scored = (
-        rows.mapInArrow(score, f"_row {kind}, n_tokens long, common_log double, score double, rare array<binary>")
-        .withColumn("_key", F.monotonically_increasing_id())
-        .checkpoint()
-    )
+    columns = "n_tokens long, common_log double, common_score double, rare array<binary>, rare_grams array<bigint>"
+    scored = saved(rows.mapInArrow(score, f"_row {kind}, {columns}").withColumn("_key", F.monotonically_increasing_id()))
     rare = (
         scored.select("_key", F.explode("rare").alias("token")).join(counts, "token", "left")
         .groupBy("_key").agg(F.count("n").alias("found"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_log"))
     )
-    return scored.withColumn("n_rare", F.size("rare")).drop("rare").join(rare, "_key", "left").select(
+    asked = scored.select("_key", F.explode("rare_grams").alias("gram"))
+    spelled = asked.join(score_grams(asked, grams, order), "gram").groupBy("_key").agg(F.sum("score").alias("rare_score"))
+    whole = scored.withColumn("n_rare", F.size("rare")).drop("rare", "rare_grams")
+    return whole.join(rare, "_key", "left").join(spelled, "_key", "left").select(
         F.col("_row").alias(doc_id),
         "n_tokens",
         (F.col("n_tokens") - F.col("n_rare") + F.coalesce("found", F.lit(0))).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
         (F.col("common_log") + F.coalesce("rare_log", F.lit(0.0)) - F.col("n_tokens") * math.log10(n + v + 1)).alias("base_score"),
-        "score",
+        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
     )

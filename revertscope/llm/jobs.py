@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revertscope.llm import byte_bpe, byte_ppm, language_id, packing, personal_data, quality_model, quality_rules
-from revertscope.llm.frames import fold
+from revertscope.llm.frames import fold, saved
 from revertscope.llm.near_copies import near_copy_groups
 
 #: About how many labelled documents the quality model is fitted to.
@@ -54,7 +54,8 @@ def document_language_model_score(spark: SparkSession, base_dir: str) -> DataFra
     documents = _documents(spark, base_dir).select("doc_id", "text")
     held_out = fold(F.col("doc_id"), 7) == 2
     counts = byte_ppm.count_tokens(documents.where(~held_out)).checkpoint()
-    scored = byte_ppm.score_texts(documents, counts, byte_ppm.fit_byte_model(counts))
+    grams = saved(byte_ppm.count_grams(documents.where(~held_out)))
+    scored = byte_ppm.score_texts(documents, counts, grams)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

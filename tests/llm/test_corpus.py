@@ -114,15 +114,26 @@ def test_language_of_held_out_texts(spark):
 
 
 def test_byte_model_is_a_distribution(spark, odd):
-    docs = spark.createDataFrame(list(enumerate(texts(30))), "doc_id long, text string")
-    counts = byte_ppm.count_tokens(docs).checkpoint()
-    model = byte_ppm.fit_byte_model(counts, order=3)
-    known = [bytes(r.token) for r in counts.collect()]
-    assert 0.5 < np.sum(10 ** model.word_scores(known)) <= 1.0001
-    scored = byte_ppm.score_texts(odd, counts, model, frequent=3).collect()
+    docs = spark.createDataFrame(list(enumerate(" ".join(texts(30)).split())), "doc_id long, text string")
+    counts, grams = byte_ppm.count_tokens(docs).checkpoint(), byte_ppm.count_grams(docs, order=3).checkpoint()
+    known = byte_ppm.score_texts(docs.dropDuplicates(["text"]), counts, grams, order=3).collect()
+    assert 0.5 < sum(10**r.score for r in known) <= 1.0001
+    contexts = [int.from_bytes(x) for x in (b"\n\n\n", b"the", b"e o", b"xth", b"qqq")]
+    following = spark.createDataFrame([(c << 8 | b,) for c in contexts for b in range(256)], "gram long")
+    total = byte_ppm.score_grams(following, grams, order=3).groupBy(F.shiftright("gram", 8)).agg(F.sum(F.pow(F.lit(10.0), "score"))).collect()
+    assert len(total) == 5 and all(abs(r[1] - 1) < 1e-6 for r in total)
+    scored = byte_ppm.score_texts(odd, counts, grams, frequent=3, order=3).collect()
     assert len(scored) == odd.count() and all(r.score < 0 for r in scored)
     assert {r.n_tokens for r in scored if r.doc_id in (1, 2, 3)} == {1}
-    assert byte_ppm.score_texts(odd.limit(0), counts, model).count() == 0
+    assert byte_ppm.score_texts(odd.limit(0), counts, grams, order=3).count() == 0
+
+
+def test_byte_model_reads_words_in_their_order(spark):
+    docs = spark.createDataFrame([(i, "one day the old ship left") for i in range(20)], "doc_id long, text string")
+    counts, grams = byte_ppm.count_tokens(docs).checkpoint(), byte_ppm.count_grams(docs).checkpoint()
+    asked = spark.createDataFrame([(1, "one day the old ship left"), (2, "left old one ship the day")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in byte_ppm.score_texts(asked, counts, grams).collect()}
+    assert score[1] > score[2] + 3
 
 
 def test_quality_of_held_out_texts(spark, odd):
