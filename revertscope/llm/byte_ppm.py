@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -179,51 +179,57 @@ def score_grams(wanted: DataFrame, grams: DataFrame, order: int = 6) -> DataFram
         parts = [(x["gram"].to_numpy(), x["n"].to_numpy()) for x in batches]
         if parts:
             keys, n = map(np.concatenate, zip(*parts, strict=True))
-            asked = keys[n == 0]
+            asked = np.unique(keys[n == 0])
             scores = shared.value.extended(keys[n > 0], n[n > 0], order).scores(asked)
             yield pa.RecordBatch.from_pydict({"gram": asked, "score": scores})
 
-    both = grams.select("gram", "n").union(wanted.select("gram").distinct().withColumn("n", F.lit(0).cast("long")))
+    both = grams.select("gram", "n").union(wanted.select("gram").withColumn("n", F.lit(0).cast("long")))
     return both.repartition(F.shiftright("gram", 8).bitwiseAND(F.lit(_last(SHORT)))).mapInArrow(score, "gram long, score double")
 
 
 @dataclass(frozen=True)
 class CommonGrams:
-    """Scores of common grams by a hash of the gram. Of those with the same hash one is kept."""
+    """The most common grams, sorted, with their scores."""
 
-    bits: int
     grams: np.ndarray
     scores: np.ndarray
 
-    @staticmethod
-    def _places(grams: np.ndarray, bits: int) -> np.ndarray:
-        return (grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).view(np.int64)
-
     @classmethod
     def of(cls, grams: DataFrame, most: int) -> CommonGrams:
-        """The most common grams of a table, at most ``most``."""
+        """Those of a table that occur most often, at most ``most``."""
         sizes = grams.groupBy("n").agg(F.count("*").alias("grams")).toPandas().sort_values("n", ascending=False)
-        least = sizes["n"][sizes["grams"].cumsum() <= most].min()
+        fitting = sizes["n"][sizes["grams"].cumsum() <= most]
+        if fitting.empty:
+            return cls(np.zeros(0, np.int64), np.zeros(0))
         context = Window.partitionBy(F.shiftright("gram", 8))
         chance = F.log10(F.col("n") / (F.sum("n").over(context) + F.count("*").over(context)))
-        found = grams.withColumn("score", chance).where(F.col("n") >= int(least)).toArrow() if least == least else None
-        bits = max(1, (2 * found.num_rows if found else 0).bit_length())
-        table = cls(bits, np.full(1 << bits, -1), np.zeros(1 << bits))
-        if found:
-            by_n = np.argsort(found["n"].to_numpy())
-            keys = found["gram"].to_numpy()[by_n]
-            kept = np.full(1 << bits, -1)
-            kept[cls._places(keys, bits)] = np.arange(len(keys))
-            used = kept >= 0
-            table.grams[used] = keys[kept[used]]
-            table.scores[used] = found["score"].to_numpy()[by_n][kept[used]]
-        return table
-
-    def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each gram is here, and its score or 0."""
-        at = self._places(grams, self.bits)
-        found = self.grams[at] == grams
-        return found, np.where(found, self.scores[at], 0.0)
+        found = grams.select("gram", "n", chance.alias("score")).where(F.col("n") >= int(fitting.min())).select("gram", "score").toArrow()
+        by_key = np.argsort(found["gram"].to_numpy())
+        return cls(found["gram"].to_numpy()[by_key], found["score"].to_numpy()[by_key])
+
+    def finder(self) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """A function that tells whether each of some grams is here, and its score or 0.
+
+        It tries a hash table first and searches only for what that does not hold.
+        """
+        if not len(self.grams):
+            return lambda wanted: _look_up(self.grams, self.scores, wanted)
+        shift = np.uint64(64 - (2 * len(self.grams)).bit_length())
+
+        def slot(grams: np.ndarray) -> np.ndarray:
+            return (grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> shift).view(np.int64)
+
+        slots = np.zeros(1 << 64 - int(shift), np.int32)
+        slots[slot(self.grams)] = np.arange(len(self.grams))
+
+        def find(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            at = slots[slot(wanted)]
+            found, scores = self.grams[at] == wanted, self.scores[at]
+            rest = np.flatnonzero(~found)
+            found[rest], scores[rest] = _look_up(self.grams, self.scores, wanted[rest])
+            return found, scores
+
+        return find
 
 
 def score_texts(
@@ -244,8 +250,8 @@ def score_texts(
     sums log10((c + 1) / (N + V + 1)) over them. Null and empty texts are one
     end mark. Repeated rows are scored one by one.
 
-    The ``frequent`` most common tokens and about ``frequent_grams`` grams are
-    broadcast. All others are joined; each of them is too rare to make a hot key.
+    The ``frequent`` most common tokens and at most ``frequent_grams`` grams
+    are broadcast. All others are joined; each of them is too rare to make a hot key.
     """
     spark = documents.sparkSession
     size = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
@@ -257,11 +263,12 @@ def score_texts(
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common_grams, known = shared.value
+        find = common_grams.finder()
         for part in slices(batches):
             texts = [[*tokens(x), END] for x in utf8(part["_text"])]
             spelled, sizes = _spelled(texts, order)
             owner = np.repeat(np.arange(len(texts)), sizes)
-            found, scores = common_grams.look_up(spelled)
+            found, scores = find(spelled)
             ends = np.cumsum(np.bincount(owner[~found], minlength=len(texts)))
             rare = [[w for w in words if w not in known] for words in texts]
             yield pa.RecordBatch.from_arrays([

@@ -136,6 +136,19 @@ def test_byte_model_reads_words_in_their_order(spark):
     assert score[1] > score[2] + 3
 
 
+def test_byte_model_keeps_rare_grams_of_large_inputs(spark):
+    rng = random.Random(4)
+    docs = [" ".join("".join(rng.choices("abcdefghijkl0123456789", k=8)) for _ in range(1000)) for _ in range(160)] + ["zorn quux"]
+    df = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    counts, grams = byte_ppm.count_tokens(df).checkpoint(), byte_ppm.count_grams(df).checkpoint()
+    assert grams.count() > 1_000_000
+    asked = df.where("doc_id > 155")
+    joined, broadcast = ({r.doc_id: r.score for r in byte_ppm.score_texts(asked, counts, grams, frequent_grams=n).collect()} for n in (0, 2_000_000))
+    assert joined == pytest.approx(broadcast)
+    # After its first letter, each byte of the last text has one follower, seen once: even chances with the escape.
+    assert joined[160] == pytest.approx(np.log10(1 / (161 + 23)) + 10 * np.log10(0.5), abs=0.01)
+
+
 def test_quality_of_held_out_texts(spark, odd):
     bad = [t.upper().replace(" ", "!! ") for t in texts(60)]
     rows = [(i, t, 1) for i, t in enumerate(texts(60))] + [(100 + i, t, 0) for i, t in enumerate(bad)]
