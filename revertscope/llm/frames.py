@@ -33,7 +33,7 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
-def saved(table: DataFrame) -> DataFrame:
+def saved(table: DataFrame, compression: str = "snappy") -> DataFrame:
     """Write a table to a new folder in the checkpoint folder and read it from there.
 
     Like ``checkpoint()`` this survives lost executors, but large tables are
@@ -43,7 +43,7 @@ def saved(table: DataFrame) -> DataFrame:
     if not shared:
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     path = f"{shared}/table-{uuid.uuid4().hex}"
-    table.write.parquet(path)
+    table.write.parquet(path, compression=compression)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revertscope.llm import byte_bpe, byte_ppm, language_id, packing, personal_data, quality_model, quality_rules
+from revertscope.llm import (
+    best_fit,
+    byte_bpe,
+    byte_ppm,
+    language_id,
+    manifest,
+    packing,
+    personal_data,
+    phrases,
+    quality_model,
+    quality_rules,
+)
 from revertscope.llm.frames import fold, saved
 from revertscope.llm.near_copies import near_copy_groups
 
@@ -99,3 +110,31 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents linked by 85 % common four-word shingles."""
     return near_copy_groups(_documents(spark, base_dir).select("doc_id", "text"), words=4, percent=85)
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of two to four words in each language."""
+    return phrases.top_phrases(phrases.mine_phrases(_documents(spark, base_dir)))
+
+
+def merkle_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's leaf, its proof's digest and the root that follows from it.
+
+    As a trial of tampering, every fifth document by CRC-32 of its id is checked with the capitals A-Z of its text in lower case.
+    """
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    kept = ["doc_id", "source", "lang", "n_chars"]
+    leaf = lambda text: manifest.leaf_digest(*map(F.col, kept), text)
+    altered = F.when(fold(F.col("doc_id"), 5) == 0, leaf(F.translate("text", letters, letters.lower())))
+    rows = _documents(spark, base_dir).select("doc_id", "source", leaf(F.col("text")).alias("leaf"), altered.alias("altered"))
+    proven = manifest.prove_rows(rows)
+    folded = manifest.fold(F.coalesce("columns.altered", "leaf"), F.col("path"))
+    checked = proven.select("columns.doc_id", "leaf", "subroot", "root", manifest.path_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root"))
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def best_fit_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents packed whole into as few sequences of 4096 tokens as possible, with a checksum of each piece's ids."""
+    with open(_tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        pieces = best_fit.pack_whole_documents(_documents(spark, base_dir), file.read())
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
