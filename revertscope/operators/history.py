@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revertscope import schemas
-from revertscope.functions.timestamps import ntz_literal
+from revertscope.functions.timestamps import epoch_micros, ntz_literal
 from revertscope.operators.timeline import interval_micros, rolling_count, sequence_in_key
 
 KEYS = ("article", "user")
@@ -105,6 +105,48 @@ def three_revert_cases(
     return _cases_from_rolling(rolling, "revert_count_24h", min_reverts)
 
 
+def three_revert_evidence(
+    countable: DataFrame,
+    min_reverts: int = DEFAULT_MIN_REVERTS,
+    window_hours: float = DEFAULT_WINDOW_HOURS,
+) -> DataFrame:
+    """The reverts behind each three-revert case: those of the latest window that holds ``revert_count`` of them.
+
+    Cases meet reverts by key and time bucket, so a busy editor's history is not gathered in one task.
+    """
+    window = interval_micros(window_hours, "hours")
+    peak = F.max(F.struct("revert_count_24h", "timestamp")).alias("peak")
+    peaks = rolling_revert_count(countable, window_hours).groupBy("article", "user").agg(peak)
+    end = epoch_micros(F.col("peak.timestamp"))
+    last = F.floor(end / window)
+    peaks = peaks.where(F.col("peak.revert_count_24h") >= min_reverts).select(
+        F.col("article").alias("_article"), F.col("user").alias("_user"), end.alias("_end"), F.explode(F.array(last - 1, last)).alias("_bucket")
+    )
+    at = epoch_micros(F.col("timestamp"))
+    same_key = F.col("article").eqNullSafe(F.col("_article")) & F.col("user").eqNullSafe(F.col("_user"))
+    in_window = (F.floor(at / window) == F.col("_bucket")) & at.between(F.col("_end") - window, F.col("_end"))
+    return countable.join(peaks, same_key & in_window, "left_semi")
+
+
+def revert_peaks(countable: DataFrame, window_hours: float = DEFAULT_WINDOW_HOURS) -> DataFrame:
+    """Every key's largest count within the window and its latest revert, below the limit as well."""
+    return three_revert_cases(countable, 1, window_hours)
+
+
+def raised_peaks(peaks: DataFrame, near: DataFrame, fresh: DataFrame, window_hours: float = DEFAULT_WINDOW_HOURS) -> DataFrame:
+    """The peaks of the keys in ``fresh`` after these reverts were added, from the peaks before.
+
+    ``near`` are countable reverts, the new ones among them, that include everything of these keys within
+    the window of a new one. A new revert raises only counts up to one window after
+    it, and those see all their reverts in ``near``. Other counts over ``near`` can only be
+    too low, so the greatest of old and new is right, and adding reverts again changes nothing.
+    """
+    keys = fresh.select(F.col("article").alias("_article"), F.col("user").alias("_user")).distinct()
+    touched = lambda rows: rows.join(keys, rows["article"].eqNullSafe(keys["_article"]) & rows["user"].eqNullSafe(keys["_user"]), "left_semi")
+    either = touched(peaks).unionByName(revert_peaks(touched(near), window_hours))
+    return either.groupBy("article", "user").agg(F.max("last_revert_time").alias("last_revert_time"), F.max("revert_count").alias("revert_count"))
+
+
 def three_revert_cases_consolidated(
     countable: DataFrame,
     min_reverts: int = DEFAULT_MIN_REVERTS,

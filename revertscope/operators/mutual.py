@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revertscope.functions.timestamps import epoch_micros
-from revertscope.operators.timeline import interval_micros
+from revertscope.operators.timeline import interval_micros, rolling_count
 
 DEFAULT_WINDOW_HOURS = 24
 DEFAULT_MIN_EACH = 2
@@ -68,6 +68,24 @@ def revert_pairs(countable: DataFrame, window_hours: float = DEFAULT_WINDOW_HOUR
     return pairs.select("article", "user_a", "user_b", "ts_a", "ts_b", "revid_a", "revid_b")
 
 
+def revert_pair_fanout(countable: DataFrame, window_hours: float = DEFAULT_WINDOW_HOURS) -> DataFrame:
+    """Per article and UTC day: its reverts, and how many rows of :func:`revert_pairs` have their later revert then.
+
+    Pairs are counted without forming any: for each revert, all of the article's
+    reverts in the window before it less its editor's own. That counts two reverts
+    at the same instant from both sides, so those pairs are taken off once.
+    """
+    window_us = interval_micros(window_hours, "hours")
+    rows = countable.where(F.col("article").isNotNull() & F.col("user").isNotNull()).select("article", "user", "timestamp")
+    counted = rolling_count(rows, ["article"], "timestamp", window_us, name="by_all")
+    counted = rolling_count(counted, ["article", "user"], "timestamp", window_us, name="by_editor")
+    seen = counted.select("article", "timestamp", F.lit(1).alias("reverts"), (F.col("by_all") - F.col("by_editor")).alias("pairs"))
+    per_editor = rows.groupBy("article", "user", "timestamp").agg(F.count("*").alias("n"))
+    ties = per_editor.groupBy("article", "timestamp").agg(((F.sum(F.col("n") * F.col("n")) - F.pow(F.sum("n"), F.lit(2))) / 2).cast("long").alias("pairs"))
+    both = seen.unionByName(ties.select("article", "timestamp", F.lit(0).alias("reverts"), "pairs"))
+    return both.groupBy("article", F.to_date("timestamp").alias("day")).agg(F.sum("reverts").alias("reverts"), F.sum("pairs").alias("pairs"))
+
+
 def _partner_counts(events: DataFrame, window_us: int, payload: list[str], both_ways: bool) -> DataFrame:
     """For each event and each other editor active near it on the article, that
     editor's weighted events within ``[t - window, t + window]`` as ``n_partner``
@@ -170,6 +188,23 @@ def mutual_revert_cases(
     )
 
 
+def mutual_evidence(countable: DataFrame, min_each: int = DEFAULT_MIN_EACH, window_hours: float = DEFAULT_WINDOW_HOURS) -> DataFrame:
+    """The reverts behind each mutual case: those of either editor with one by the other within the window.
+
+    ``article, user_a, user_b`` name the case; ``user, revid, old_revid, timestamp, comment`` are as stored.
+    A revert stored twice gives two rows.
+    """
+    payload = ["revid", "old_revid", "comment"]
+    taking_part = _partner_counts(_events(countable, payload), interval_micros(window_hours, "hours"), payload, both_ways=True)
+    taking_part = taking_part.where(F.col("n_partner") > 0).select(
+        "*", F.least("user", "partner").alias("user_a"), F.greatest("user", "partner").alias("user_b")
+    )
+    cases = mutual_revert_cases(countable, min_each, window_hours).select("article", "user_a", "user_b")
+    found = taking_part.join(cases, ["article", "user_a", "user_b"], "left_semi")
+    copies = F.explode(F.array_repeat(F.lit(0), F.col("w").cast("int")))
+    return found.select("article", "user_a", "user_b", "user", "revid", "old_revid", "timestamp", "comment", copies).drop("col")
+
+
 def mutual_revert_cases_per_user(
     countable: DataFrame,
     min_each: int = DEFAULT_MIN_EACH,

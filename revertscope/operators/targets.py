@@ -23,6 +23,7 @@ from revertscope.operators.feed import (
     qualifying_reverts,
     revert_flags,
 )
+from revertscope.operators.timeline import interval_micros
 
 
 def _parents(changes: DataFrame) -> DataFrame:
@@ -50,7 +51,12 @@ def revert_targets(recent_changes: DataFrame) -> DataFrame:
     Reverts follow the revert-history extraction rules over one row per rcid.
     ``self_revert`` is true when both editors are known and equal as given.
     """
-    revert, _ = revert_flags(F.col("comment"), F.col("tags"))
+    return _linked_reverts(recent_changes).drop("is_vandalism")
+
+
+def _linked_reverts(recent_changes: DataFrame) -> DataFrame:
+    """The rows of :func:`revert_targets` and whether each undid vandalism."""
+    revert, vandalism = revert_flags(F.col("comment"), F.col("tags"))
     qualifies = revert & (F.col("ns") == DEFAULT_NAMESPACE) & not_bot(F.col("bot"))
     changes = first_copies(
         recent_changes,
@@ -61,6 +67,7 @@ def revert_targets(recent_changes: DataFrame) -> DataFrame:
         old_revid=F.col("old_revid"),
         ts=parse_feed_timestamp(F.col("timestamp")),
         priority=F.when(F.col("type").isin(*EDIT_TYPES), 0).otherwise(1),
+        is_vandalism=vandalism,
     )
     reverts = changes.where(F.col("qualifies") & F.col("ts").isNotNull() & (F.col("old_revid") != 0))
     reverts = reverts.select(
@@ -69,6 +76,7 @@ def revert_targets(recent_changes: DataFrame) -> DataFrame:
         F.col("user").alias("reverter"),
         F.col("ts").alias("timestamp"),
         "old_revid",
+        "is_vandalism",
     )
     joined = reverts.join(_parents(changes), reverts["old_revid"] == F.col("_parent_revid"), "inner")
     return joined.select(
@@ -83,6 +91,45 @@ def revert_targets(recent_changes: DataFrame) -> DataFrame:
             & F.col("reverted_user").isNotNull()
             & (F.col("reverter") == F.col("reverted_user"))
         ).alias("self_revert"),
+        "is_vandalism",
+    )
+
+
+def team_revert_cases(recent_changes: DataFrame, limit: int = 3, window_hours: float = 24) -> DataFrame:
+    """Editors who together revert one editor ``limit`` times within the window, each staying below the limit.
+
+    A group is all reverts of one editor on one article in the window up to one of
+    them, both ends included; it counts if it has ``limit`` reverts or more and no
+    reverter made as many alone. Vandalism reverts, self-reverts and unknown editors are
+    left out. One row per article and reverted editor: the size of the largest such
+    group, everyone in one of them in code point order, and the latest one's time.
+
+    Rows are windowed per time bucket, each also copied into the next bucket, so a
+    much-reverted editor is spread over tasks.
+    """
+    reach = interval_micros(window_hours, "hours")
+    rows = _linked_reverts(recent_changes).where(
+        ~F.col("is_vandalism") & ~F.col("self_revert") & F.col("reverter").isNotNull() & F.col("reverted_user").isNotNull()
+    )
+    rows = rows.select("article", "reverted_user", "reverter", "timestamp", epoch_micros(F.col("timestamp")).alias("us"))
+    bucket = F.floor(F.col("us") / reach)
+    copies = F.inline(F.array(F.struct(bucket.alias("bucket"), F.lit(True).alias("own")), F.struct((bucket + 1).alias("bucket"), F.lit(False).alias("own"))))
+    near = Window.partitionBy("article", "reverted_user", "bucket").orderBy("us")
+    alone = Window.partitionBy("article", "reverted_user", "bucket", "reverter").orderBy("us")
+    up_to = near.rangeBetween(-reach, Window.currentRow)
+    # A reverter reaches the limit alone if the revert that many back is still in the window.
+    grouped = (
+        rows.select("*", copies)
+        .withColumn("nth_back", F.lag("us", limit - 1).over(alone))
+        .withColumns({"size": F.count("*").over(up_to), "reached": F.max("nth_back").over(up_to)})
+        .withColumn("team", F.col("own") & (F.col("size") >= limit) & ~F.coalesce(F.col("reached") >= F.col("us") - reach, F.lit(False)))
+        .withColumn("in_team", F.max("team").over(near.rangeBetween(Window.currentRow, reach)))
+        .where("in_team")
+    )
+    return grouped.groupBy("article", "reverted_user").agg(
+        F.max(F.when(F.col("team"), F.col("size"))).alias("reverts"),
+        F.array_sort(F.collect_set("reverter")).alias("reverters"),
+        F.max(F.when(F.col("team"), F.col("timestamp"))).alias("last_time"),
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revertscope.operators import feed, graph, history, mutual, report, stats, targets
+from revertscope.operators import evidence, feed, graph, history, mutual, report, stats, targets
 from revertscope.plans import batch, maintenance
 from revertscope.sources import read_rc_responses, read_recent_changes, read_revert_events
 from revertscope.sources.responses import scan_responses as _scan
@@ -300,3 +300,15 @@ def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def recompute_touched_cases(spark: SparkSession, base_dir: str) -> DataFrame:
     return maintenance.recompute_touched_cases(read_revert_events(spark, base_dir), feed.extract_reverts(read_recent_changes(spark, base_dir)))
 
+
+
+def case_evidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    return evidence.case_evidence(_countable(spark, base_dir))
+
+
+def revert_pair_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mutual.revert_pair_fanout(_countable(spark, base_dir))
+
+
+def team_revert_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    return targets.team_revert_cases(read_recent_changes(spark, base_dir))
