@@ -415,34 +415,41 @@ def poll_overlap(scanned: DataFrame) -> DataFrame:
     )
 
 
-def poll_gaps(scanned: DataFrame) -> DataFrame:
-    """Stretches no poll covered: where a response's earliest change is later
-    than the previous covered response's latest one.
-
-    The previous response is found per request day and stitched across days,
-    so the ordering never runs in a single task.
-    """
-    spans = (
+def response_spans(scanned: DataFrame) -> DataFrame:
+    """The earliest and latest usable change time of each response that has one."""
+    return (
         scanned.withColumn("ts", parse_feed_timestamp(F.col("timestamp")))
         .where(F.col("ts").isNotNull())
         .groupBy("response_id", "requested_at")
         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     )
-    seq = sequence_in_key(
-        spans, [], "requested_at", tiebreak=["response_id"], carry=["response_id", "last_ts"]
-    )
+
+
+def gaps_between(spans: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Gaps between consecutive responses; ``keep`` carries columns of the later one along."""
+    seq = sequence_in_key(spans, [], "requested_at", tiebreak=["response_id"], carry=["response_id", "last_ts"])
     gaps = seq.where(F.col("prev_response_id").isNotNull() & (F.col("first_ts") > F.col("prev_last_ts")))
+    seconds = (epoch_micros(F.col("first_ts")) - epoch_micros(F.col("prev_last_ts"))) / 1_000_000
     return gaps.select(
-        F.col("prev_response_id"),
+        "prev_response_id",
         F.col("response_id").alias("next_response_id"),
         F.col("prev_last_ts").alias("gap_start"),
         F.col("first_ts").alias("gap_end"),
-        ((epoch_micros(F.col("first_ts")) - epoch_micros(F.col("prev_last_ts"))) / 1_000_000).cast("long").alias(
-            "gap_seconds"
-        ),
+        seconds.cast("long").alias("gap_seconds"),
+        *keep,
     )
 
 
+def poll_gaps(scanned: DataFrame) -> DataFrame:
+    """Stretches no poll covered: where a response's earliest change is later
+    than the previous covered response's latest one.
+
+    The previous response is found per request day and stitched across days,
+    so the ordering never runs in a single task.
+    """
+    return gaps_between(response_spans(scanned))
+
+
 # DuckDB statements of what the summaries return, over views named after the
 # landed tables; independent checks of the Spark plans.
 _SQL_COUNTABLE = "(SELECT * FROM revert_events WHERE is_vandalism = FALSE AND timestamp IS NOT NULL)"
