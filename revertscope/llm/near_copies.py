@@ -261,12 +261,30 @@ def near_copy_groups(
     groups = components(links)
 
     # Where only two sets share a block, the comparison above was all there is.
-    grouped = shared.where("several").join(groups, F.col("set") == F.col("node"), "left").select("key", "set", "hub", F.coalesce("label", "set").alias("label"))
-    apart = (
-        grouped.withColumns({"low": F.min("label").over(block), "high": F.max("label").over(block)})
-        .where(F.col("low") < F.col("high")).join(known, "set").select("key", "set", "hub", "label", "n", "sketch").checkpoint()
-    )
-    a, b = apart.alias("a"), apart.alias("b")
+    crowded = shared.where("several").drop("several")
+
+    def apart() -> DataFrame:
+        """The sets in blocks that still hold several groups, with the group of each as ``label``."""
+        grouped = crowded.join(groups, F.col("set") == F.col("node"), "left").select("key", "set", "hub", F.coalesce("label", "set").alias("label"))
+        bounds = {"low": F.min("label").over(block), "high": F.max("label").over(block)}
+        return grouped.withColumns(bounds).where(F.col("low") < F.col("high")).drop("low", "high").checkpoint()
+
+    # An arbitrary hub may be too far from other copies of the same text. The set that shares most with
+    # others is near the middle of them, so crowded blocks are compared with that one as well.
+    left = apart()
+    met = left.withColumn("met", F.count("*").over(block))
+    shares = F.sum("met").over(Window.partitionBy("set"))
+    central = met.withColumn("shares", shares).withColumn("middle", F.max(F.struct("shares", "set", "label")).over(block))
+    others = central.where(F.col("label") != F.col("middle.label"))
+    more = linked(others.select(F.least("middle.set", "set").alias("a"), F.greatest("middle.set", "set").alias("b")))
+    if not more.isEmpty():
+        links = links.union(more).checkpoint()
+        groups = components(links)
+        left = apart()
+
+    # Sets of groups that no hub joined are compared with each other.
+    with_sketch = left.join(known, "set").select("key", "set", "hub", "label", "n", "sketch").checkpoint()
+    a, b = with_sketch.alias("a"), with_sketch.alias("b")
     rest = a.join(
         b, (F.col("a.key") == F.col("b.key")) & (F.col("a.label") < F.col("b.label"))
         & (F.col("a.set") != F.col("a.hub")) & (F.col("b.set") != F.col("b.hub")) & _may_link("a", "b", percent),
