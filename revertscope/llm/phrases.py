@@ -47,6 +47,15 @@ def _groups(kind: pa.ListType, *columns: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)
 
 
+def _packed(codes: np.ndarray) -> pa.Array:
+    """One binary value: 32-bit codes, compressed, as they are shuffled in every round."""
+    return pa.array([pa.compress(codes.astype(np.int32).tobytes(), "zstd", asbytes=True)])
+
+
+def _unpacked(codes: pa.Scalar, places: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(pa.decompress(codes.as_buffer(), 4 * places.as_py(), "zstd"), np.int32)
+
+
 def _word_relation(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chunks of words from rows ``lang, text``: at each place the word's index in ``groups``, -1 between pieces."""
     base, chunks, waiting = TaskContext.get().partitionId() << 32, 0, 0
@@ -63,8 +72,8 @@ def _word_relation(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             words = pa.array(list(index)[1:], pa.binary()).cast(pa.string())
             chunks += 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array([base + chunks]), pa.array([lang]), pa.array([codes.tobytes()]), _groups(_WORD_GROUPS, words, pa.array(counts, pa.int64()))],
-                ["chunk", "lang", "codes", "groups"],
+                [pa.array([base + chunks]), pa.array([lang]), pa.array([len(codes)]), _packed(codes), _groups(_WORD_GROUPS, words, pa.array(counts, pa.int64()))],
+                ["chunk", "lang", "places", "codes", "groups"],
             )
         indexes.clear()
         places.clear()
@@ -85,12 +94,12 @@ def _word_relation(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _merged_relation(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences one word longer, from rows ``chunk, codes, frequent``: frequent groups as index and number."""
+    """Occurrences one word longer, from rows ``chunk, places, codes, frequent``: frequent groups as index and number."""
     for batch in batches:
         for row in range(batch.num_rows):
             frequent = batch["frequent"][row].values
             numbers = frequent.field("number").to_numpy()
-            codes = np.frombuffer(batch["codes"][row].as_buffer(), np.int32)
+            codes = _unpacked(batch["codes"][row], batch["places"][row])
             kept = np.full(max(int(codes.max(initial=0)), 0) + 2, -1, np.int64)
             kept[frequent.field("code").to_numpy()] = np.arange(len(numbers))
             here = kept[codes]  # Code -1 reads the last entry, which is always -1.
@@ -101,8 +110,8 @@ def _merged_relation(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
             longer[both] = which
             parts = (numbers[pairs // len(numbers)], numbers[pairs % len(numbers)], counts)
             yield pa.RecordBatch.from_arrays(
-                [batch["chunk"].slice(row, 1), pa.array([longer.tobytes()]), _groups(_PAIR_GROUPS, *(pa.array(x, pa.int64()) for x in parts))],
-                ["chunk", "codes", "groups"],
+                [batch["chunk"].slice(row, 1), pa.array([len(longer)]), _packed(longer), _groups(_PAIR_GROUPS, *(pa.array(x, pa.int64()) for x in parts))],
+                ["chunk", "places", "codes", "groups"],
             )
 
 
@@ -119,7 +128,7 @@ def _semi_joined(relation: DataFrame, phrases: DataFrame, keys: list[str]) -> Da
     found = groups.select("*", "g.*").join(known, keys)
     # At most as many as the chunk has words.
     frequent = found.groupBy("chunk").agg(F.collect_list(F.struct("code", "number")).alias("frequent"))
-    return relation.select("chunk", "codes").join(frequent, "chunk")
+    return relation.select("chunk", "places", "codes").join(frequent, "chunk")
 
 
 def _lowest_cut(words: int) -> Column:
@@ -155,7 +164,7 @@ def mine_phrases(
     """
     texts = documents.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
     relation = saved(
-        texts.mapInArrow(_word_relation, "chunk long, lang string, codes binary, groups array<struct<word: string, n: bigint>>"), "zstd"
+        texts.mapInArrow(_word_relation, "chunk long, lang string, places long, codes binary, groups array<struct<word: string, n: bigint>>"), "zstd"
     )
     totals = relation.select("lang", F.aggregate("groups", F.lit(0).cast("long"), lambda n, g: n + g["n"]).alias("n"))
     totals = totals.groupBy("lang").agg(F.sum("n").alias("n"))
@@ -167,7 +176,7 @@ def mine_phrases(
     results = []
     for length in range(2, longest + 1):
         merged = _semi_joined(relation, phrases, keys).mapInArrow(
-            _merged_relation, "chunk long, codes binary, groups array<struct<head: bigint, tail: bigint, n: bigint>>"
+            _merged_relation, "chunk long, places long, codes binary, groups array<struct<head: bigint, tail: bigint, n: bigint>>"
         )
         relation, keys = saved(merged, "zstd"), ["head", "tail"]
         heads = phrases.select(F.col("number").alias("head"), "lang", F.col("words").alias("_words"), F.col("heads").alias("_heads"))
