@@ -90,7 +90,7 @@ def document_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Measures of each document and whether it is kept, by its own failures and its host's."""
     documents = _documents(spark, base_dir).select("doc_id", "source", "text")
     measured = quality_rules.measure(documents).drop("text").checkpoint()
-    return quality_rules.judge(measured, quality_rules.rejected_hosts(measured)).drop("source", "n_lines")
+    return quality_rules.judge(measured, quality_rules.host_rates(measured)).drop("source", "n_lines")
 
 
 def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 from revertscope.llm.frames import slices, utf8
 
 #: Words that a task remembers the ids of, and those that the process keeps for later tasks.
-WORDS_IN_MEMORY = 600_000
+WORDS_IN_MEMORY = 300_000
 CORES_IN_MEMORY = 350_000
 #: Tokens waiting to be packed together; more give fewer cuts, and take more memory.
 TOKENS_IN_POOL = 1_000_000

@@ -5,7 +5,9 @@ under a rule says more than one text does, but is noise for a host with few
 documents. So rates are shrunk towards the mean of all hosts with a beta prior
 whose strength is estimated from how much the hosts differ. Documents of hosts
 with a high shrunk rate are rejected along with those that fail by themselves.
-Repeated lines are common in good texts too, so they only count against a host.
+Repeated lines are common in good texts too, and a text with somewhat many symbols
+may be about them. Such signs do not reject a document by themselves: they raise the
+odds of its host, so the same text may stay on a good host and go on a bad one.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ MIN_WORDS = 50
 MAX_REPEATED_WORDS = 50
 MAX_SYMBOLS = 10
 MAX_DUPLICATE_LINES = 30
+#: A host on which more than this share of the texts fails one rule is rejected as a whole.
+MAX_HOST_RATE = 0.8
 
 RULES = {
     "few_words": lambda: F.col("n_words") < MIN_WORDS,
@@ -34,6 +38,12 @@ RULES = {
 BASE_RULES = ("few_words", "repeated_words")
 REJECTING_RULES = (*BASE_RULES, "many_symbols")
 
+#: Signs of a bad text and how many times more likely they make it to be one.
+SIGNS = {
+    "some_symbols": (lambda: 200 * F.col("n_symbols") > MAX_SYMBOLS * F.col("word_chars"), 8.0),
+    "duplicate_lines": (RULES["duplicate_lines"], 2.0),
+}
+
 
 def _repeated_words(found: Column) -> Column:
     """How many words lie in a three-word window that the text has twice or more."""
@@ -91,36 +101,51 @@ def fails_any(rules: Iterable[str]) -> Column:
     return first
 
 
-def rejected_hosts(measured: DataFrame, host: str = "source", limit: float = 0.8) -> DataFrame:
-    """Hosts whose shrunk failure rate exceeds ``limit`` under some rule: ``host`` and the highest ``rate``.
+def rejected_hosts(measured: DataFrame, host: str = "source", limit: float = MAX_HOST_RATE) -> DataFrame:
+    """The hosts of :func:`host_rates` whose shrunk failure rate exceeds ``limit`` under some rule."""
+    return host_rates(measured, host).where(F.col("rate") > limit)
+
+
+def host_rates(measured: DataFrame, host: str = "source") -> DataFrame:
+    """Shrunk failure rates: the highest one under any rule as ``rate``, and ``bad``, that of texts rejected by themselves.
 
-    Rows without a host belong to none. Reads ``measured`` once, and the table of hosts twice.
+    Rows without a host belong to none; the row with a null ``host`` has the mean of
+    all for them. Reads ``measured`` once, and the table of hosts twice.
     """
-    fails = [F.sum(rule().cast("long")).alias(name) for name, rule in RULES.items()]
+    rules = {**RULES, "rejected": lambda: fails_any(REJECTING_RULES)}
+    fails = [F.sum(rule().cast("long")).alias(name) for name, rule in rules.items()]
     hosts = measured.where(F.col(host).isNotNull()).groupBy(F.col(host).alias("host")).agg(F.count("*").alias("n"), *fails).checkpoint()
 
     # Method of moments: what hosts differ by beyond the noise of their own counts is the prior's spread.
-    rates = {name: F.col(name) / F.col("n") for name in RULES}
-    means = {name: F.sum(name) / F.sum("n") for name in RULES}
+    rates = {name: F.col(name) / F.col("n") for name in rules}
+    means = {name: F.sum(name) / F.sum("n") for name in rules}
     mean = hosts.agg(*(m.alias(name) for name, m in means.items())).first()
     spread = hosts.agg(F.sum("n").alias("n"), F.count("*").alias("hosts"), *(
         F.sum(F.col("n") * (r - F.lit(mean[name])) ** 2).alias(name) for name, r in rates.items()
     )).first()
     shrunk = []
-    for name in RULES:
+    for name in rules:
         m = mean[name] or 0.0
         noise = m * (1 - m)
         between = ((spread[name] or 0.0) - noise * (spread["hosts"] - 1)) / max(spread["n"] or 1, 1)
         strength = min(max(noise / between - 1, 1.0), 1e4) if between > 0 else 1e4
         shrunk.append((F.col(name) + m * strength) / (F.col("n") + strength))
-    return hosts.select("host", F.greatest(*shrunk).alias("rate")).where(F.col("rate") > limit)
+    known = hosts.select("host", F.greatest(*shrunk[:-1]).alias("rate"), shrunk[-1].alias("bad"))
+    return known.unionByName(hosts.sparkSession.createDataFrame([(0.0, mean["rejected"] or 0.0)], "rate double, bad double"), allowMissingColumns=True)
 
 
 def judge(measured: DataFrame, hosts: DataFrame, host: str = "source") -> DataFrame:
-    """Add ``base_failed`` and ``kept`` to measured rows; ``hosts`` are the rejected ones.
+    """Add ``base_failed`` and ``kept`` to measured rows; ``hosts`` are from :func:`host_rates`.
 
-    Kept are rows that fail none of ``REJECTING_RULES`` and are of no rejected host.
+    Rejected are rows that fail one of ``REJECTING_RULES``, are of a host with a rate over
+    ``MAX_HOST_RATE``, or have ``SIGNS`` that make them more likely bad than not at
+    their host's rate. Hosts that are missing in ``hosts`` count as good.
     """
-    bad = small_or_shuffled(hosts.select(F.col("host").alias("_host"), F.lit(True).alias("_bad")))
-    rows = measured.withColumn("base_failed", fails_any(BASE_RULES)).join(bad, F.col(host) == F.col("_host"), "left")
-    return rows.withColumn("kept", ~fails_any(REJECTING_RULES) & F.col("_bad").isNull()).drop("_host", "_bad")
+    known = small_or_shuffled(hosts.select(F.col("host").alias("_host"), F.col("rate").alias("_rate"), F.col("bad").alias("_bad")))
+    rows = measured.withColumn("base_failed", fails_any(BASE_RULES)).join(known, F.col(host).eqNullSafe(F.col("_host")), "left")
+    odds = F.coalesce(F.col("_bad") / (1 - F.col("_bad")), F.lit(0.0))
+    signs = F.lit(False)
+    for sign, times in SIGNS.values():
+        odds, signs = odds * F.when(sign(), times).otherwise(1.0), signs | sign()
+    rejected = fails_any(REJECTING_RULES) | F.coalesce(F.col("_rate") > MAX_HOST_RATE, F.lit(False)) | (signs & (odds > 1))
+    return rows.withColumn("kept", ~rejected).drop("_host", "_rate", "_bad")
