@@ -14,29 +14,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revertscope.llm import language_id, near_copies, packing, personal_data, quality_rules
-from revertscope.llm.frames import small_or_shuffled
+from revertscope.llm.frames import saved, small_or_shuffled
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules by themselves or by their host."""
     measured = quality_rules.measure(docs.select("text", "source")).drop("text").checkpoint()
     whole = docs.select(F.struct("*").alias("_document"), "text", "source")
-    judged = quality_rules.judge(quality_rules.measure(whole), quality_rules.rejected_hosts(measured))
+    judged = quality_rules.judge(quality_rules.measure(whole), quality_rules.host_rates(measured))
     return judged.where("kept").select("_document.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that are in none of the languages that the labelled ones are in."""
+    """Drop documents that are in none of the languages that the labelled ones are in.
+
+    Without labelled documents nothing is known of any language, and all stay.
+    """
     model = language_id.fit_language_model(docs)
+    if not model.languages:
+        return docs
     whole = docs.select(F.struct("*").alias("_document"), "text")
     return language_id.identify_language(whole, model).where(~F.col("lang_rejected")).select("_document.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Of each group of near copies keep the document with the least id."""
-    groups = near_copies.near_copy_groups(docs, words=5, percent=80)
-    copies = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct().checkpoint()
-    return docs.join(small_or_shuffled(copies), "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near copies, repeated rows among them, keep the first row.
+
+    Rows are told apart by a number of their own, so texts that share an id are judged each by itself.
+    """
+    row = "row_number"
+    while row in docs.columns:
+        row += "_"
+    numbered = saved(docs.withColumn(row, F.monotonically_increasing_id()), "zstd")
+    groups = near_copies.near_copy_groups(numbered, words=5, percent=80, doc_id=row)
+    copies = groups.where(F.col("component_id") != F.col(row)).select(row).checkpoint()
+    return numbered.join(small_or_shuffled(copies), row, "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
