@@ -19,6 +19,8 @@ CONTEXT_CHARS = 40
 #: Spans below this score are dropped.
 MIN_SCORE = 0.5
 CONTEXT_BONUS = 0.3
+#: Matches that are handled together within a text.
+BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -89,32 +91,55 @@ KINDS = (
 )
 
 
+def _blocks(n: Column) -> Column:
+    """The first index of each block of ``n`` items.
+
+    Spark copies an array to append to it, and counts a text's characters to cut
+    it. Work in blocks, each with its own array or piece of text, keeps both
+    cheap for texts with very many matches.
+    """
+    return F.sequence(F.lit(0), n - 1, F.lit(BLOCK))
+
+
+def _block(first: Column, n: Column) -> Column:
+    """The indexes of the block that begins with ``first``."""
+    return F.sequence(first, F.least(first + BLOCK, n) - 1)
+
+
 def _spans(text: Column, order: int, kind: Kind) -> Column:
     """Confirmed spans of one kind, in order: ``start, place, kind, end, score``."""
 
-    def placed(found: Column) -> Column:
-        """Starts follow from the lengths of the matches and of what lies between them."""
+    def placed(found: Column, gaps: Column) -> Column:
+        """Starts follow from the lengths of the matches and of what lies between them, and so do the characters before."""
+        none = F.array().cast("array<struct<start:int,end:int,match:string,before:string>>")
 
         def add(a: Column, i: Column) -> Column:
-            start = a["at"] + F.length(F.get(a["gaps"], i))
+            start = a["at"] + F.length(F.get(gaps, i))
             end = start + F.length(F.get(found, i))
-            return F.struct(end.alias("at"), a["gaps"].alias("gaps"), F.concat(a["out"], F.array(F.struct(
-                start.alias("start"), end.alias("end"), F.get(found, i).alias("match")))).alias("out"))
+            before = F.right(F.concat(a["tail"], F.get(gaps, i)), F.lit(CONTEXT_CHARS))
+            match = F.struct(start.alias("start"), end.alias("end"), F.get(found, i).alias("match"), before.alias("before"))
+            tail = F.right(F.concat(a["tail"], F.get(gaps, i), F.get(found, i)), F.lit(CONTEXT_CHARS))
+            return F.struct(end.alias("at"), tail.alias("tail"), F.concat(a["out"], F.array(match)).alias("out"))
+
+        def add_block(a: Column, first: Column) -> Column:
+            start = F.struct(a["at"].alias("at"), a["tail"].alias("tail"), none.alias("out"))
+            return let(F.aggregate(_block(first, F.size(found)), start, add), lambda x: F.struct(
+                x["at"].alias("at"), x["tail"].alias("tail"), F.concat(a["blocks"], F.array(x["out"])).alias("blocks")))
 
-        none = F.array().cast("array<struct<start:int,end:int,match:string>>")
-        zero = F.struct(F.lit(0).alias("at"), F.split(text, kind.pattern, -1).alias("gaps"), none.alias("out"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), zero, add, lambda a: a["out"])
+        zero = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), F.array().cast(
+            "array<array<struct<start:int,end:int,match:string,before:string>>>").alias("blocks"))
+        return F.aggregate(_blocks(F.size(found)), zero, add_block, lambda a: F.flatten(a["blocks"]))
 
     def scored(x: Column) -> Column:
-        before = F.lower(F.substring(text, F.greatest(x["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(x["start"], F.lit(CONTEXT_CHARS))))
-        score = F.lit(kind.score) + F.when(before.rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
+        score = F.lit(kind.score) + F.when(F.lower(x["before"]).rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
         return F.struct(x["start"].alias("start"), F.lit(order).alias("place"), F.lit(kind.name).alias("kind"), x["end"].alias("end"), F.least(score, F.lit(1.0)).alias("score"))
 
     none = F.array().cast("array<struct<start:int,place:int,kind:string,end:int,score:double>>")
     return let(
         F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)),
         lambda found: F.when(F.size(found) == 0, none).otherwise(
-            F.filter(F.transform(F.filter(placed(found), lambda x: kind.confirm(x["match"])), scored), lambda x: x["score"] >= MIN_SCORE)
+            let(F.split(text, kind.pattern, -1), lambda gaps: F.filter(
+                F.transform(F.filter(placed(found, gaps), lambda x: kind.confirm(x["match"])), scored), lambda x: x["score"] >= MIN_SCORE))
         ),
     )
 
@@ -137,15 +162,25 @@ def mask_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     value = F.col(text)
 
     def masked(spans: Column) -> Column:
-        def add(a: Column, x: Column) -> Column:
-            before = F.substring(value, a["at"] + 1, x["start"] - a["at"])
-            return F.struct(
-                F.greatest(a["at"], x["end"]).alias("at"),
-                F.when(x["start"] >= a["at"], F.concat(a["out"], F.array(before, F.concat(F.lit("["), x["kind"], F.lit("]"))))).otherwise(a["out"]).alias("out"),
-            )
+        def add_block(a: Column, first: Column) -> Column:
+            def add(part: Column) -> Callable[[Column, Column], Column]:
+                def step(b: Column, i: Column) -> Column:
+                    x = F.get(spans, i)
+                    before = F.substring(part, b["at"] - a["at"] + 1, x["start"] - b["at"])
+                    return F.struct(
+                        F.greatest(b["at"], x["end"]).alias("at"),
+                        F.when(x["start"] >= b["at"], F.concat(b["out"], F.array(before, F.concat(F.lit("["), x["kind"], F.lit("]"))))).otherwise(b["out"]).alias("out"),
+                    )
+
+                return step
+
+            last = F.get(spans, F.least(first + BLOCK, F.size(spans)) - 1)
+            start = F.struct(a["at"].alias("at"), F.array().cast("array<string>").alias("out"))
+            done = let(F.substring(value, a["at"] + 1, last["start"] - a["at"]), lambda part: F.aggregate(_block(first, F.size(spans)), start, add(part)))
+            return let(done, lambda b: F.struct(b["at"].alias("at"), F.concat(a["out"], F.array(F.array_join(b["out"], ""))).alias("out")))
 
         zero = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-        return F.aggregate(spans, zero, add, lambda a: F.concat(F.array_join(a["out"], ""), F.substring(value, a["at"] + 1, F.length(value))))
+        return F.aggregate(_blocks(F.size(spans)), zero, add_block, lambda a: F.concat(F.array_join(a["out"], ""), F.substring(value, a["at"] + 1, F.length(value))))
 
     found = find_personal_data(documents, text, "_spans")
     return found.withColumn(text, F.when(F.size("_spans") > 0, masked(F.col("_spans"))).otherwise(value)).drop("_spans")
