@@ -176,17 +176,30 @@ def score_grams(wanted: DataFrame, grams: DataFrame, order: int = 6) -> DataFram
     shared = wanted.sparkSession.sparkContext.broadcast(short)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(x["gram"].to_numpy(), x["n"].to_numpy()) for x in batches]
-        if parts:
-            keys, n = map(np.concatenate, zip(*parts, strict=True))
-            asked = np.unique(keys[n == 0])
-            scores = shared.value.extended(keys[n > 0], n[n > 0], order).scores(asked)
-            yield pa.RecordBatch.from_pydict({"gram": asked, "score": scores})
+        known, counts, asked = [], [], [np.zeros(0, np.int64)]
+        for batch in batches:
+            keys, n = batch["gram"].to_numpy(), batch["n"].to_numpy()
+            known.append(keys[n > 0])
+            counts.append(n[n > 0])
+            asked.append(keys[n == 0])
+            if sum(map(len, asked[1:])) > max(len(asked[0]), GRAMS_IN_MEMORY // 4):  # Only distinct ones are kept.
+                asked = [np.unique(np.concatenate(asked))]
+        if known:
+            wanted = np.unique(np.concatenate(asked))
+            scores = shared.value.extended(np.concatenate(known), np.concatenate(counts), order).scores(wanted)
+            yield pa.RecordBatch.from_pydict({"gram": wanted, "score": scores})
 
     both = grams.select("gram", "n").union(wanted.select("gram").withColumn("n", F.lit(0).cast("long")))
     return both.repartition(F.shiftright("gram", 8).bitwiseAND(F.lit(_last(SHORT)))).mapInArrow(score, "gram long, score double")
 
 
+def _least_count(counts: DataFrame, most: int) -> int | None:
+    """The lowest ``n`` that at most ``most`` rows reach; nothing if even the highest is too common."""
+    sizes = counts.groupBy("n").agg(F.count("*").alias("rows")).toPandas().sort_values("n", ascending=False)
+    fitting = sizes["n"][sizes["rows"].cumsum() <= most]
+    return None if fitting.empty else int(fitting.min())
+
+
 @dataclass(frozen=True)
 class CommonGrams:
     """The most common grams, sorted, with their scores."""
@@ -197,13 +210,12 @@ class CommonGrams:
     @classmethod
     def of(cls, grams: DataFrame, most: int) -> CommonGrams:
         """Those of a table that occur most often, at most ``most``."""
-        sizes = grams.groupBy("n").agg(F.count("*").alias("grams")).toPandas().sort_values("n", ascending=False)
-        fitting = sizes["n"][sizes["grams"].cumsum() <= most]
-        if fitting.empty:
+        least = _least_count(grams, most)
+        if least is None:
             return cls(np.zeros(0, np.int64), np.zeros(0))
         context = Window.partitionBy(F.shiftright("gram", 8))
         chance = F.log10(F.col("n") / (F.sum("n").over(context) + F.count("*").over(context)))
-        found = grams.select("gram", "n", chance.alias("score")).where(F.col("n") >= int(fitting.min())).select("gram", "score").toArrow()
+        found = grams.select("gram", "n", chance.alias("score")).where(F.col("n") >= least).select("gram", "score").toArrow()
         by_key = np.argsort(found["gram"].to_numpy())
         return cls(found["gram"].to_numpy()[by_key], found["score"].to_numpy()[by_key])
 
@@ -250,13 +262,13 @@ def score_texts(
     sums log10((c + 1) / (N + V + 1)) over them. Null and empty texts are one
     end mark. Repeated rows are scored one by one.
 
-    The ``frequent`` most common tokens and at most ``frequent_grams`` grams
+    At most ``frequent`` of the most common tokens and ``frequent_grams`` grams
     are broadcast. All others are joined; each of them is too rare to make a hot key.
     """
     spark = documents.sparkSession
     size = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
     n, v = size["n"] or 0, size["v"]
-    common = counts.orderBy(F.desc("n"), "token").limit(frequent).toPandas()
+    common = counts.where(F.col("n") >= F.lit(_least_count(counts, frequent))).toPandas()
     shared = spark.sparkContext.broadcast(
         (CommonGrams.of(grams, frequent_grams), dict(zip(map(bytes, common["token"]), np.log10(common["n"].to_numpy(float) + 1).tolist(), strict=True)))
     )
