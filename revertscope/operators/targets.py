@@ -133,6 +133,32 @@ def team_revert_cases(recent_changes: DataFrame, limit: int = 3, window_hours: f
     )
 
 
+def article_controversy(recent_changes: DataFrame) -> DataFrame:
+    """How contested each article is, from editors who reverted each other there.
+
+    A pair weighs as much as its editor with fewer edits of the article, so newcomers
+    count little. The score is the number of editors in pairs times the weights of all
+    pairs but the heaviest, so a single feud scores 0. Vandalism reverts are left out.
+    Articles without such a pair have no row.
+    """
+    reverts = _linked_reverts(recent_changes).where(~F.col("is_vandalism") & (F.col("reverter") != F.col("reverted_user")))
+    forward = F.col("reverter") < F.col("reverted_user")
+    pairs = (
+        reverts.groupBy("article", F.least("reverter", "reverted_user").alias("a"), F.greatest("reverter", "reverted_user").alias("b"))
+        .agg(F.max(forward).alias("forward"), F.max(~forward).alias("back"))
+        .where("forward and back")
+    )
+    here = F.col("ns") == DEFAULT_NAMESPACE
+    changes = first_copies(recent_changes, article=F.when(here, F.col("title")), user=F.col("user"))
+    edits = changes.where(F.col("article").isNotNull() & F.col("user").isNotNull()).groupBy("article", "user").agg(F.count("*").alias("edits"))
+    # One row per editor of a pair, so that the edits are joined once.
+    ends = pairs.select("article", "a", "b", F.explode(F.array("a", "b")).alias("user")).join(edits, ["article", "user"])
+    weights = ends.groupBy("article", "a", "b").agg(F.min("edits").alias("weight"))
+    feuds = weights.groupBy("article").agg(F.count("*").alias("pairs"), (F.sum("weight") - F.max("weight")).alias("shared"))
+    editors = ends.select("article", "user").distinct().groupBy("article").agg(F.count("*").alias("editors"))
+    return feuds.join(editors, "article").select("article", "editors", "pairs", (F.col("editors") * F.col("shared")).alias("score"))
+
+
 def revert_graph_edges(targets: DataFrame) -> DataFrame:
     """Directed edges reverter -> reverted editor, with counts and time span."""
     return (

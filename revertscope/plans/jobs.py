@@ -312,3 +312,7 @@ def revert_pair_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def team_revert_cases(spark: SparkSession, base_dir: str) -> DataFrame:
     return targets.team_revert_cases(read_recent_changes(spark, base_dir))
+
+
+def article_controversy(spark: SparkSession, base_dir: str) -> DataFrame:
+    return targets.article_controversy(read_recent_changes(spark, base_dir))
