@@ -21,6 +21,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,9 @@ _ENDS_TO_DOTS = bytes.maketrans(PIECE_ENDS, b"." * len(PIECE_ENDS))
 #: Words gathered in one chunk; only a single longer text makes a larger one.
 WORDS_PER_CHUNK = 1_000_000
 
+#: Pairs of phrases whose counts are summed at a time in one task.
+PAIRS_PER_PART = 500_000
+
 #: Frequent phrases are broadcast up to this number and joined by a shuffle beyond it.
 BROADCAST_PHRASES = 500_000
 
@@ -56,6 +60,35 @@ def _unpacked(codes: pa.Scalar, places: pa.Scalar) -> np.ndarray:
     return np.frombuffer(pa.decompress(codes.as_buffer(), 4 * places.as_py(), "zstd"), np.int32)
 
 
+_BLOCK = "size long, block binary"
+
+
+def _blocks(keys: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+    """Columns of 64-bit numbers, one compressed block for each key.
+
+    The first column holds its steps, and numbers are taken apart into bytes, as most high bytes are equal.
+    """
+    order = np.argsort(keys, kind="stable")
+    found, starts = np.unique(keys[order], return_index=True)
+    blocks, sizes = [], np.diff(starts, append=len(keys))
+    for start, size in zip(starts, sizes, strict=True):
+        part = rows[:, order[start : start + size]]
+        part[0] = np.diff(part[0], prepend=0)
+        blocks.append(pa.compress(part[..., None].view(np.uint8).transpose(0, 2, 1).tobytes(), "zstd", asbytes=True))
+    return pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(sizes, pa.int64()), pa.array(blocks, pa.binary())], ["key", "size", "block"])
+
+
+def _opened(sizes: pa.Array, blocks: pa.Array, columns: int) -> np.ndarray:
+    """All rows of some blocks."""
+    parts = []
+    for size, block in zip(sizes.to_pylist(), blocks, strict=True):
+        planes = np.frombuffer(pa.decompress(block.as_buffer(), 8 * columns * size, "zstd"), np.uint8).reshape(columns, 8, size)
+        part = np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[..., 0]
+        part[0] = np.cumsum(part[0])
+        parts.append(part)
+    return np.concatenate(parts, axis=1)
+
+
 def _word_relation(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chunks of words from rows ``lang, text``: at each place the word's index in ``groups``, -1 between pieces."""
     base, chunks, waiting = TaskContext.get().partitionId() << 32, 0, 0
@@ -94,14 +127,17 @@ def _word_relation(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _merged_relation(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences one word longer, from rows ``chunk, places, codes, frequent``: frequent groups as index and number."""
+    """Occurrences one word longer, from rows ``chunk, places, codes, frequent``: blocks of the frequent groups' indexes and numbers."""
     for batch in batches:
         for row in range(batch.num_rows):
             frequent = batch["frequent"][row].values
-            numbers = frequent.field("number").to_numpy()
+            known, numbers = _opened(frequent.field("size"), frequent.field("block"), 2)
+            # In the order of their numbers, so that the pairs below come out sorted.
+            order = np.argsort(numbers)
+            numbers = numbers[order]
             codes = _unpacked(batch["codes"][row], batch["places"][row])
             kept = np.full(max(int(codes.max(initial=0)), 0) + 2, -1, np.int64)
-            kept[frequent.field("code").to_numpy()] = np.arange(len(numbers))
+            kept[known[order]] = np.arange(len(numbers))
             here = kept[codes]  # Code -1 reads the last entry, which is always -1.
             head, tail = here[:-1], here[1:]
             both = (head >= 0) & (tail >= 0)
@@ -115,19 +151,51 @@ def _merged_relation(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
             )
 
 
-def _frequent_groups(relation: DataFrame, keys: list[str], least: int) -> DataFrame:
-    """The groups found at least ``least`` times over all chunks: their keys and ``a``."""
-    groups = relation.select(*(k for k in keys if k in relation.columns), F.explode("groups").alias("g")).select("*", "g.*")
-    return groups.groupBy(*keys).agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+def _frequent_words(relation: DataFrame, least: int) -> DataFrame:
+    """``lang, word`` and the count ``a`` of words found at least ``least`` times over all chunks."""
+    groups = relation.select("lang", F.explode("groups").alias("g")).select("lang", "g.*")
+    return groups.groupBy("lang", "word").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+
+
+def _frequent_pairs(relation: DataFrame, least: int) -> DataFrame:
+    """``head, tail`` and the count ``a`` of pairs found at least ``least`` times over all chunks.
+
+    Most pairs are rare, and each chunk has nearly as many as words. So they are shuffled in
+    compressed blocks, a few bytes each. Their hash deals them to parts, whose number grows with that of the pairs.
+    """
+    pairs = relation.agg(F.sum(F.size("groups"))).first()[0] or 0
+    parts = pairs // PAIRS_PER_PART + 1
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for groups in batch["groups"]:
+                columns = np.stack([groups.values.field(i).to_numpy() for i in range(3)])
+                mixed = columns[:2].astype(np.uint64) * np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F]], np.uint64)
+                yield _blocks(((mixed[0] ^ mixed[1]) >> np.uint64(32)) % np.uint64(parts), columns)
+
+    def add_up(blocks: pa.Table) -> pa.Table:
+        rows = _opened(blocks["size"], blocks["block"], 3)
+        sums = pa.table(list(rows), ["head", "tail", "n"]).group_by(["head", "tail"]).aggregate([("n", "sum")])
+        return sums.select(["head", "tail", "n_sum"]).rename_columns(["head", "tail", "a"]).filter(pc.field("a") >= least)
+
+    dealt = relation.select("groups").mapInArrow(deal, f"key long, {_BLOCK}")
+    return dealt.groupBy("key").applyInArrow(add_up, "head long, tail long, a long")
 
 
 def _semi_joined(relation: DataFrame, phrases: DataFrame, keys: list[str]) -> DataFrame:
     """The relation's chunks with those of their groups that are frequent, as ``frequent``."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chunk, *rows = (x.to_numpy().astype(np.int64) for x in batch.columns)
+            yield _blocks(chunk, np.stack(rows))
+
     groups = relation.select("chunk", *(k for k in keys if k in relation.columns), F.posexplode("groups").alias("code", "g"))
     known = small_or_shuffled(phrases.select(*keys, "number"), BROADCAST_PHRASES)
     found = groups.select("*", "g.*").join(known, keys)
-    # At most as many as the chunk has words.
-    frequent = found.groupBy("chunk").agg(F.collect_list(F.struct("code", "number")).alias("frequent"))
+    packed = found.select("chunk", "code", "number").mapInArrow(pack, f"key long, {_BLOCK}")
+    # At most as many groups as the chunk has words.
+    frequent = packed.groupBy(F.col("key").alias("chunk")).agg(F.collect_list(F.struct("size", "block")).alias("frequent"))
     return relation.select("chunk", "places", "codes").join(frequent, "chunk")
 
 
@@ -171,7 +239,7 @@ def mine_phrases(
 
     keys = ["lang", "word"]
     one = F.array("a")
-    words = _frequent_groups(relation, keys, least).select(*keys, "a", F.array("word").alias("words"), one.alias("heads"), one.alias("tails"))
+    words = _frequent_words(relation, least).select(*keys, "a", F.array("word").alias("words"), one.alias("heads"), one.alias("tails"))
     phrases = saved(words.withColumn("number", F.monotonically_increasing_id()))
     results = []
     for length in range(2, longest + 1):
@@ -182,7 +250,7 @@ def mine_phrases(
         heads = phrases.select(F.col("number").alias("head"), "lang", F.col("words").alias("_words"), F.col("heads").alias("_heads"))
         tails = phrases.select(F.col("number").alias("tail"), F.element_at("words", -1).alias("_last"), F.col("tails").alias("_tails"))
         longer = (
-            _frequent_groups(relation, keys, least)
+            _frequent_pairs(relation, least)
             .join(small_or_shuffled(heads, BROADCAST_PHRASES), "head")
             .join(small_or_shuffled(tails, BROADCAST_PHRASES), "tail")
             .select(
