@@ -144,17 +144,20 @@ def _events(countable: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def pair_stats(countable: DataFrame, window_hours: float = DEFAULT_WINDOW_HOURS) -> DataFrame:
+def pair_stats(countable: DataFrame, window_hours: float = DEFAULT_WINDOW_HOURS, daily: bool = False) -> DataFrame:
     """Per article and editor pair: the number of revert pairs and the last one.
 
     Both counts equal the pair count: every pair counts once for each editor.
     Pairs are counted, not listed (see :func:`_partner_counts`): the work grows
     with reverts times nearby editors, not with the square of an article's
     reverts per day. Identical ``(article, user, timestamp)`` rows are weights.
+
+    With ``daily`` there is one row per ``day`` of ``user_a``'s reverts; the counts of all days add up to the whole.
     """
+    day = [F.to_date("timestamp").alias("day")] if daily else []
     window_us = interval_micros(window_hours, "hours")
     counts = _partner_counts(_events(countable, []), window_us, [], both_ways=False).where(F.col("n_partner") > 0)
-    stats = counts.groupBy("article", F.col("user").alias("user_a"), F.col("partner").alias("user_b")).agg(
+    stats = counts.groupBy("article", F.col("user").alias("user_a"), F.col("partner").alias("user_b"), *day).agg(
         F.sum(F.col("w") * F.col("n_partner")).alias("_pairs"),
         F.max(F.greatest("timestamp", "latest")).alias("last_interaction"),
     )
@@ -165,6 +168,7 @@ def pair_stats(countable: DataFrame, window_hours: float = DEFAULT_WINDOW_HOURS)
         F.col("_pairs").cast("long").alias("reverts_user_a"),
         F.col("_pairs").cast("long").alias("reverts_user_b"),
         "last_interaction",
+        *(["day"] if daily else []),
     )
 
 
