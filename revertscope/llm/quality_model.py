@@ -15,8 +15,9 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revertscope.llm.frames import slices, utf8
 
@@ -89,8 +90,16 @@ def _rows(part: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
     return [features(x, [m[i] for m in extra]) for i, x in enumerate(utf8(part["_text"]))]
 
 
+def _category(documents: DataFrame, name: str) -> Column:
+    """Metadata as text; numbers by their size, in steps of half a power of two, so that unseen ones fall among known ones."""
+    value = F.col(name)
+    if isinstance(documents.schema[name].dataType, T.NumericType):
+        value = F.signum(value) * F.floor(2 * F.log2(F.abs(value.cast("double")) + 1))
+    return value.cast("string")
+
+
 def _described(documents: DataFrame, text: str, metadata: Sequence[str]) -> list:
-    return [F.col(text).cast("string").alias("_text"), *(F.col(c).cast("string").alias(f"_meta{i}") for i, c in enumerate(metadata))]
+    return [F.col(text).cast("string").alias("_text"), *(_category(documents, c).alias(f"_meta{i}") for i, c in enumerate(metadata))]
 
 
 def fit_quality_model(

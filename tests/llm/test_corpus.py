@@ -149,6 +149,15 @@ def test_byte_model_keeps_rare_grams_of_large_inputs(spark):
     assert joined[160] == pytest.approx(np.log10(1 / (161 + 23)) + 10 * np.log10(0.5), abs=0.01)
 
 
+def test_quality_learns_from_the_size_of_numbers(spark):
+    """The texts are alike; only the number tells good from bad, and the numbers scored were never seen."""
+    rows = [("same text", 20 + 2 * i, 0) for i in range(150)] + [("same text", 5000 + 2 * i, 1) for i in range(150)]
+    model = quality_model.fit_quality_model(spark.createDataFrame(rows, "text string, n long, quality int"), metadata=["n"])
+    unseen = spark.createDataFrame([(n, "same text", n) for n in (101, 201, 5101, 5201)], "doc_id long, text string, n long")
+    score = {r.doc_id: r.score for r in quality_model.score_quality(unseen, model, metadata=["n"]).collect()}
+    assert max(score[101], score[201]) < 0.3 < 0.7 < min(score[5101], score[5201])
+
+
 def test_quality_of_held_out_texts(spark, odd):
     bad = [t.upper().replace(" ", "!! ") for t in texts(60)]
     rows = [(i, t, 1) for i, t in enumerate(texts(60))] + [(100 + i, t, 0) for i, t in enumerate(bad)]
