@@ -35,6 +35,9 @@ _ENDS_TO_DOTS = bytes.maketrans(PIECE_ENDS, b"." * len(PIECE_ENDS))
 #: Words gathered in one chunk; only a single longer text makes a larger one.
 WORDS_PER_CHUNK = 1_000_000
 
+#: Chunks in one file of the relation, and so the most that a task holds when it writes or reads them.
+CHUNKS_PER_FILE = 4
+
 #: Pairs of phrases whose counts are summed at a time in one task.
 PAIRS_PER_PART = 500_000
 
@@ -232,7 +235,7 @@ def mine_phrases(
     """
     texts = documents.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
     relation = saved(
-        texts.mapInArrow(_word_relation, "chunk long, lang string, places long, codes binary, groups array<struct<word: string, n: bigint>>"), "zstd"
+        texts.mapInArrow(_word_relation, "chunk long, lang string, places long, codes binary, groups array<struct<word: string, n: bigint>>"), "zstd", CHUNKS_PER_FILE
     )
     totals = relation.select("lang", F.aggregate("groups", F.lit(0).cast("long"), lambda n, g: n + g["n"]).alias("n"))
     totals = totals.groupBy("lang").agg(F.sum("n").alias("n"))
@@ -246,7 +249,7 @@ def mine_phrases(
         merged = _semi_joined(relation, phrases, keys).mapInArrow(
             _merged_relation, "chunk long, places long, codes binary, groups array<struct<head: bigint, tail: bigint, n: bigint>>"
         )
-        relation, keys = saved(merged, "zstd"), ["head", "tail"]
+        relation, keys = saved(merged, "zstd", CHUNKS_PER_FILE), ["head", "tail"]
         heads = phrases.select(F.col("number").alias("head"), "lang", F.col("words").alias("_words"), F.col("heads").alias("_heads"))
         tails = phrases.select(F.col("number").alias("tail"), F.element_at("words", -1).alias("_last"), F.col("tails").alias("_tails"))
         longer = (
