@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -219,29 +219,33 @@ class CommonGrams:
         by_key = np.argsort(found["gram"].to_numpy())
         return cls(found["gram"].to_numpy()[by_key], found["score"].to_numpy()[by_key])
 
-    def finder(self) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
-        """A function that tells whether each of some grams is here, and its score or 0.
+    def of_texts(self, grams: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For at most 256 texts with ``sizes`` grams each: the sum of the scores known here, the other grams, and how many each has.
 
-        It tries a hash table first and searches only for what that does not hold.
+        Numbers in ascending order are looked up many times faster, as their neighbours are in the
+        processor's cache. A gram leaves one byte free, which takes the number of its text along.
         """
-        if not len(self.grams):
-            return lambda wanted: _look_up(self.grams, self.scores, wanted)
-        shift = np.uint64(64 - (2 * len(self.grams)).bit_length())
+        texts = len(sizes)
+        keys = grams.astype(np.uint64) << 8 | np.repeat(np.arange(texts, dtype=np.uint64), sizes)
+        keys.sort()
+        grams, text = (keys >> 8).view(np.int64), (keys & 255).view(np.int64)
+        first = np.flatnonzero(np.diff(grams, prepend=-1))
+        times = np.diff(first, append=len(grams))
+        found, scores = (np.repeat(x, times) for x in _look_up(self.grams, self.scores, grams[first]))
+        others, owner = grams[~found], text[~found]
+        return np.bincount(text, scores, texts), others[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=texts)
 
-        def slot(grams: np.ndarray) -> np.ndarray:
-            return (grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> shift).view(np.int64)
 
-        slots = np.zeros(1 << 64 - int(shift), np.int32)
-        slots[slot(self.grams)] = np.arange(len(self.grams))
+class _CommonTokens(dict[bytes, float]):
+    """What common tokens add to a text's score; others add nothing and are kept in ``rare``."""
 
-        def find(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            at = slots[slot(wanted)]
-            found, scores = self.grams[at] == wanted, self.scores[at]
-            rest = np.flatnonzero(~found)
-            found[rest], scores[rest] = _look_up(self.grams, self.scores, wanted[rest])
-            return found, scores
+    def __missing__(self, token: bytes) -> float:
+        self.rare.append(token)
+        return 0.0
 
-        return find
+    def of_text(self, words: list[bytes]) -> tuple[float, list[bytes]]:
+        self.rare: list[bytes] = []
+        return math.fsum(map(self.__getitem__, words)), self.rare
 
 
 def score_texts(
@@ -274,22 +278,18 @@ def score_texts(
     )
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common_grams, known = shared.value
-        find = common_grams.finder()
+        common_grams, known = shared.value[0], _CommonTokens(shared.value[1])
         for part in slices(batches):
             texts = [[*tokens(x), END] for x in utf8(part["_text"])]
-            spelled, sizes = _spelled(texts, order)
-            owner = np.repeat(np.arange(len(texts)), sizes)
-            found, scores = find(spelled)
-            ends = np.cumsum(np.bincount(owner[~found], minlength=len(texts)))
-            rare = [[w for w in words if w not in known] for words in texts]
+            scores, rare_grams, sizes = common_grams.of_texts(*_spelled(texts, order))
+            logs, rare = zip(*map(known.of_text, texts), strict=True)
             yield pa.RecordBatch.from_arrays([
                 part["_row"],
                 pa.array([len(words) for words in texts], pa.int64()),
-                pa.array([math.fsum(known[w] for w in words if w in known) for words in texts]),
-                pa.array(np.bincount(owner, scores, len(texts))),
+                pa.array(logs, pa.float64()),
+                pa.array(scores),
                 pa.array(rare, pa.list_(pa.binary())),
-                pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), pa.array(spelled[~found])),
+                pa.ListArray.from_arrays(pa.array([0, *np.cumsum(sizes)], pa.int32()), pa.array(rare_grams)),
             ], ["_row", "n_tokens", "common_log", "common_score", "rare", "rare_grams"])
 
     rows = documents.select(F.col(doc_id).alias("_row"), F.col(text).cast("string").alias("_text"))

@@ -136,6 +136,20 @@ def test_byte_model_reads_words_in_their_order(spark):
     assert score[1] > score[2] + 3
 
 
+def test_common_grams_are_added_up_for_each_text():
+    """As many texts as are read at once, with the highest and lowest grams, some of them unknown and some texts empty."""
+    rng = np.random.default_rng(3)
+    grams = np.concatenate([[0, 2**56 - 1], rng.integers(0, 2**56, 40)])
+    known = np.sort(grams[:30])
+    common = byte_ppm.CommonGrams(known, -np.arange(1.0, 31.0))
+    own = [rng.choice(grams, n) for n in rng.integers(0, 9, 256)]
+    scores, others, sizes = common.of_texts(np.concatenate(own), np.array([len(x) for x in own]))
+    score = dict(zip(known.tolist(), common.scores, strict=True))
+    assert np.allclose(scores, [sum(score.get(g, 0) for g in x.tolist()) for x in own])
+    rest = np.split(others, np.cumsum(sizes)[:-1])
+    assert [sorted(x.tolist()) for x in rest] == [sorted(g for g in x.tolist() if g not in score) for x in own]
+
+
 def test_byte_model_keeps_rare_grams_of_large_inputs(spark):
     rng = random.Random(4)
     docs = [" ".join("".join(rng.choices("abcdefghijkl0123456789", k=8)) for _ in range(1000)) for _ in range(160)] + ["zorn quux"]
