@@ -56,52 +56,65 @@ def _is_plain(word: bytes) -> bool:
     return text.isalpha() and max(text) < "\u0250" and text == text.lower() and is_normalized("NFC", text)
 
 
+class _CoreIds(dict[bytes, bytes]):
+    """Packed ids of words without the punctuation behind them, tokenised when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        if _is_plain(word):
+            spelled = word.decode() if word.isascii() else word.decode("latin-1").translate(SPELLING)
+            ids = [token.id for token in self.model.tokenize(spelled)]
+        else:
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        self[word] = packed = _packed(ids)
+        return packed
+
+
+class _SplitIds(dict[bytes, bytes]):
+    """Packed ids of words as they stand between white space, put together when first asked for."""
+
+    def __init__(self, cores: _CoreIds) -> None:
+        super().__init__()
+        self.cores = cores
+
+    def __missing__(self, word: bytes) -> bytes:
+        core = word if word.isalpha() or b"<|" in word else word.rstrip(PUNCTUATION)
+        if core and core != word and core.decode()[-1].isalnum():
+            packed = self.cores[core] + self.cores[word[len(core) :]]
+        else:
+            packed = self.cores[word]
+        self[word] = packed
+        return packed
+
+
 class WordIds:
     """Ids of texts under a byte-level tokenizer that never joins across white space and ignores it and case.
 
     Texts repeat their words, so each word is tokenised once. Punctuation behind
     a letter or digit is split from it by the tokenizer, and so is looked up
-    apart. Words of lower-case Latin letters go straight to the tokenizer's
-    model, as its earlier steps leave them whole.
+    apart; special tokens stay whole. Words of lower-case Latin letters go straight
+    to the tokenizer's model, as its earlier steps leave them whole.
     """
 
     def __init__(self, tokenizer: str) -> None:
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.words: dict[bytes, bytes] = {}
-        self.cores: dict[bytes, bytes] = {}
+        self.cores = _CoreIds(Tokenizer.from_str(tokenizer))
+        self.words = _SplitIds(self.cores)
 
     def __call__(self, texts: Sequence[bytes], end_id: int) -> list[np.ndarray]:
         """The ids of each text, then ``end_id``."""
-        # Special tokens are found by their exact spelling; other text may as well be in lower case.
-        split = [(x if b"<|" in x else x.lower()).split() for x in texts]
-        new = set().union(*split).difference(self.words)
-        if len(self.words) + len(new) > WORDS_IN_MEMORY:
-            self.words.clear()
-            new = set().union(*split)
-        if len(self.cores) > CORES_IN_MEMORY:
-            self.cores.clear()
-        parts = {w: self._parts(w) for w in new}
-        unknown = list(set().union(*parts.values()).difference(self.cores))
-        model, mixed = self.tokenizer.model, []
-        for w in unknown:
-            if _is_plain(w):
-                self.cores[w] = _packed([t.id for t in model.tokenize(w.decode("latin-1").translate(SPELLING))])
-            else:
-                mixed.append(w)
-        for w, e in zip(mixed, self.tokenizer.encode_batch_fast([w.decode() for w in mixed], add_special_tokens=False), strict=True):
-            self.cores[w] = _packed(e.ids)
-        for w, own in parts.items():
-            self.words[w] = self.cores[own[0]] if len(own) == 1 else self.cores[own[0]] + self.cores[own[1]]
-        end = _packed([end_id])
-        return [np.frombuffer(b"".join([*map(self.words.__getitem__, x), end]), "<u4") for x in split]
-
-    @staticmethod
-    def _parts(word: bytes) -> tuple[bytes, ...]:
-        """The word, and apart from it the punctuation at its end; special tokens stay whole."""
-        if word.isalpha() or b"<|" in word:
-            return (word,)
-        core = word.rstrip(PUNCTUATION)
-        return (core, word[len(core) :]) if core and core != word and core.decode()[-1].isalnum() else (word,)
+        end, found = _packed([end_id]), []
+        for text in texts:
+            if len(self.words) > WORDS_IN_MEMORY:
+                self.words.clear()
+            if len(self.cores) > CORES_IN_MEMORY:
+                self.cores.clear()
+            # Special tokens are found by their exact spelling; other text may as well be in lower case.
+            split = (text if b"<|" in text else text.lower()).split()
+            found.append(np.frombuffer(b"".join([*map(self.words.__getitem__, split), end]), "<u4"))
+        return found
 
 
 @lru_cache(maxsize=1)

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from revertscope.llm import packing
 from revertscope.llm.best_fit import Lengths, fix_dominant, pack_whole_documents, plan_sequences
 
 
@@ -79,3 +80,13 @@ def test_packed_documents_hold_the_ids_of_their_texts(spark, tokenizer):
 
 def test_packing_an_empty_table(spark, tokenizer):
     assert pack_whole_documents(spark.createDataFrame([], "doc_id long, text string"), tokenizer).count() == 0
+
+
+def test_remembered_words_do_not_grow_with_the_texts_read_at_once(tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "WORDS_IN_MEMORY", 20)
+    monkeypatch.setattr(packing, "CORES_IN_MEMORY", 20)
+    texts = [" ".join(f"{mark}word{i}x{k}, Straße <|x|>" for k in range(4)) for i, mark in enumerate("abcéж" * 8)]
+    encode, plain = packing.WordIds(tokenizer), Tokenizer.from_str(tokenizer)
+    found = encode([t.encode() for t in texts], 1)
+    assert [x.tolist() for x in found] == [[*plain.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+    assert len(encode.words) <= 20 + 6 and len(encode.cores) <= 20 + 7
