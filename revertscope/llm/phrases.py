@@ -5,7 +5,7 @@ arrays: the entry at a place says which phrase starts there. A mark between
 pieces keeps phrases from reaching across. Each round
 
 1. counts the groups of equal phrases over all chunks of text,
-2. keeps the occurrences of frequent groups (a semi-join), and
+2. tells each chunk which of its groups are frequent, from where they were counted, and
 3. merges the relation with itself at the next place: two frequent phrases that
    overlap in all but their outer words are an occurrence one word longer.
 
@@ -18,10 +18,10 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,14 +38,14 @@ WORDS_PER_CHUNK = 1_000_000
 #: Chunks in one file of the relation, and so the most that a task holds when it writes or reads them.
 CHUNKS_PER_FILE = 4
 
-#: Pairs of phrases whose counts are summed at a time in one task.
-PAIRS_PER_PART = 500_000
+#: Words for each part that pairs of phrases are dealt to. Counts are summed for one part at a time, which has fewer pairs than words.
+WORDS_PER_PART = 500_000
 
 #: Frequent phrases are broadcast up to this number and joined by a shuffle beyond it.
 BROADCAST_PHRASES = 500_000
 
 _WORD_GROUPS = pa.list_(pa.struct([("word", pa.string()), ("n", pa.int64())]))
-_PAIR_GROUPS = pa.list_(pa.struct([("head", pa.int64()), ("tail", pa.int64()), ("n", pa.int64())]))
+_PAIR_GROUPS = pa.list_(pa.struct([("part", pa.int64()), ("first", pa.int64()), ("size", pa.int64()), ("block", pa.binary())]))
 
 
 def _groups(kind: pa.ListType, *columns: pa.Array) -> pa.Array:
@@ -129,7 +129,21 @@ def _word_relation(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield from emptied()
 
 
-def _merged_relation(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _dealt_pairs(head: np.ndarray, tail: np.ndarray, n: np.ndarray, parts: int) -> tuple[np.ndarray, pa.Array]:
+    """A chunk's pairs in one block for each part that their hash deals them to, and the place of each pair in all blocks.
+
+    Most pairs are rare, and a chunk has nearly as many as words. In a block each takes a few bytes.
+    """
+    mixed = head.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ tail.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
+    part = (mixed >> np.uint64(32)) % np.uint64(parts)
+    places = np.empty(len(part), np.int32)
+    places[np.argsort(part, kind="stable")] = np.arange(len(part))
+    key, size, block = _blocks(part, np.stack([head, tail, n])).columns
+    first = np.cumsum(size.to_numpy()) - size.to_numpy()
+    return places, _groups(_PAIR_GROUPS, key, pa.array(first, pa.int64()), size, block)
+
+
+def _merged_relation(batches: Iterable[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """Occurrences one word longer, from rows ``chunk, places, codes, frequent``: blocks of the frequent groups' indexes and numbers."""
     for batch in batches:
         for row in range(batch.num_rows):
@@ -145,11 +159,11 @@ def _merged_relation(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
             head, tail = here[:-1], here[1:]
             both = (head >= 0) & (tail >= 0)
             pairs, which, counts = np.unique(head[both] * len(numbers) + tail[both], return_inverse=True, return_counts=True)
+            places, groups = _dealt_pairs(numbers[pairs // len(numbers)], numbers[pairs % len(numbers)], counts, parts)
             longer = np.full(len(head), -1, np.int32)
-            longer[both] = which
-            parts = (numbers[pairs // len(numbers)], numbers[pairs % len(numbers)], counts)
+            longer[both] = places[which]
             yield pa.RecordBatch.from_arrays(
-                [batch["chunk"].slice(row, 1), pa.array([len(longer)]), _packed(longer), _groups(_PAIR_GROUPS, *(pa.array(x, pa.int64()) for x in parts))],
+                [batch["chunk"].slice(row, 1), pa.array([len(longer)]), _packed(longer), groups],
                 ["chunk", "places", "codes", "groups"],
             )
 
@@ -160,45 +174,52 @@ def _frequent_words(relation: DataFrame, least: int) -> DataFrame:
     return groups.groupBy("lang", "word").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
 
 
-def _frequent_pairs(relation: DataFrame, least: int) -> DataFrame:
-    """``head, tail`` and the count ``a`` of pairs found at least ``least`` times over all chunks.
+def _frequent_pairs(relation: DataFrame, least: int, in_chunks: bool) -> DataFrame:
+    """``head, tail``, the count ``a`` and a new ``number`` of pairs found at least ``least`` times over all chunks.
 
-    Most pairs are rare, and each chunk has nearly as many as words. So they are shuffled in
-    compressed blocks, a few bytes each. Their hash deals them to parts, whose number grows with that of the pairs.
+    With ``in_chunks`` there are also rows ``chunk, size, block``: the indexes and numbers of these pairs in a chunk.
     """
-    pairs = relation.agg(F.sum(F.size("groups"))).first()[0] or 0
-    parts = pairs // PAIRS_PER_PART + 1
-
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for groups in batch["groups"]:
-                columns = np.stack([groups.values.field(i).to_numpy() for i in range(3)])
-                mixed = columns[:2].astype(np.uint64) * np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F]], np.uint64)
-                yield _blocks(((mixed[0] ^ mixed[1]) >> np.uint64(32)) % np.uint64(parts), columns)
 
-    def add_up(blocks: pa.Table) -> pa.Table:
-        rows = _opened(blocks["size"], blocks["block"], 3)
-        sums = pa.table(list(rows), ["head", "tail", "n"]).group_by(["head", "tail"]).aggregate([("n", "sum")])
-        return sums.select(["head", "tail", "n_sum"]).rename_columns(["head", "tail", "a"]).filter(pc.field("a") >= least)
-
-    dealt = relation.select("groups").mapInArrow(deal, f"key long, {_BLOCK}")
-    return dealt.groupBy("key").applyInArrow(add_up, "head long, tail long, a long")
-
-
-def _semi_joined(relation: DataFrame, phrases: DataFrame, keys: list[str]) -> DataFrame:
-    """The relation's chunks with those of their groups that are frequent, as ``frequent``."""
+    def add_up(key: tuple[pa.Scalar, ...], blocks: pa.Table) -> pa.Table:
+        head, tail, n = _opened(blocks["size"], blocks["block"], 3)
+        order = np.lexsort((tail, head))
+        head, tail = head[order], tail[order]
+        new = np.append(True, (np.diff(head) != 0) | (np.diff(tail) != 0))
+        first, pair = np.flatnonzero(new), np.cumsum(new) - 1
+        a = np.add.reduceat(n[order], first)
+        frequent = a >= least
+        number = (key[0].as_py() << 32) + np.cumsum(frequent) - 1
+        first = first[frequent]
+        found = [pa.table([head[first], tail[first], a[frequent], number[frequent]], ["head", "tail", "a", "number"])]
+        if in_chunks:
+            kept, size = frequent[pair], blocks["size"].to_numpy()
+            code = np.arange(len(n)) + np.repeat(blocks["first"].to_numpy() - np.cumsum(size) + size, size)
+            chunk = np.repeat(blocks["chunk"].to_numpy(), size)
+            known = _blocks(chunk[order[kept]], np.stack([code[order[kept]], number[pair[kept]]]))
+            found.append(pa.Table.from_batches([known]).rename_columns(["chunk", "size", "block"]))
+        return pa.concat_tables([schema.empty_table(), *found], promote_options="default")
+
+    schema = pa.schema([(c, pa.int64()) for c in ("head", "tail", "a", "number", "chunk", "size")] + [("block", pa.binary())])
+    return relation.select("chunk", F.inline("groups")).groupBy("part").applyInArrow(add_up, f"head long, tail long, a long, number long, chunk long, {_BLOCK}")
+
+
+def _words_in_chunks(relation: DataFrame, words: DataFrame) -> DataFrame:
+    """``chunk, size, block``: the indexes and numbers of the frequent words in each chunk."""
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             chunk, *rows = (x.to_numpy().astype(np.int64) for x in batch.columns)
             yield _blocks(chunk, np.stack(rows))
 
-    groups = relation.select("chunk", *(k for k in keys if k in relation.columns), F.posexplode("groups").alias("code", "g"))
-    known = small_or_shuffled(phrases.select(*keys, "number"), BROADCAST_PHRASES)
-    found = groups.select("*", "g.*").join(known, keys)
-    packed = found.select("chunk", "code", "number").mapInArrow(pack, f"key long, {_BLOCK}")
-    # At most as many groups as the chunk has words.
-    frequent = packed.groupBy(F.col("key").alias("chunk")).agg(F.collect_list(F.struct("size", "block")).alias("frequent"))
+    groups = relation.select("chunk", "lang", F.posexplode("groups").alias("code", "g"))
+    known = small_or_shuffled(words.select("lang", "word", "number"), BROADCAST_PHRASES)
+    found = groups.select("chunk", "lang", "code", "g.word").join(known, ["lang", "word"])
+    return found.select("chunk", "code", "number").mapInArrow(pack, f"key long, {_BLOCK}").withColumnRenamed("key", "chunk")
+
+
+def _with_frequent(relation: DataFrame, in_chunks: DataFrame) -> DataFrame:
+    """The relation's chunks with those of their groups that are frequent, at most as many as the chunk has words."""
+    frequent = in_chunks.groupBy("chunk").agg(F.collect_list(F.struct("size", "block")).alias("frequent"))
     return relation.select("chunk", "places", "codes").join(frequent, "chunk")
 
 
@@ -240,30 +261,33 @@ def mine_phrases(
     totals = relation.select("lang", F.aggregate("groups", F.lit(0).cast("long"), lambda n, g: n + g["n"]).alias("n"))
     totals = totals.groupBy("lang").agg(F.sum("n").alias("n"))
 
-    keys = ["lang", "word"]
     one = F.array("a")
-    words = _frequent_words(relation, least).select(*keys, "a", F.array("word").alias("words"), one.alias("heads"), one.alias("tails"))
+    words = _frequent_words(relation, least).select("lang", "word", "a", F.array("word").alias("words"), one.alias("heads"), one.alias("tails"))
     phrases = saved(words.withColumn("number", F.monotonically_increasing_id()))
-    results = []
+    parts = (relation.agg(F.sum("places")).first()[0] or 0) // WORDS_PER_PART + 1
+    in_chunks, results = _words_in_chunks(relation, phrases), []
     for length in range(2, longest + 1):
-        merged = _semi_joined(relation, phrases, keys).mapInArrow(
-            _merged_relation, "chunk long, places long, codes binary, groups array<struct<head: bigint, tail: bigint, n: bigint>>"
+        merged = _with_frequent(relation, in_chunks).mapInArrow(
+            partial(_merged_relation, parts=parts),
+            "chunk long, places long, codes binary, groups array<struct<part: bigint, first: bigint, size: bigint, block: binary>>",
         )
-        relation, keys = saved(merged, "zstd", CHUNKS_PER_FILE), ["head", "tail"]
+        relation = saved(merged, "zstd", CHUNKS_PER_FILE)
+        counted = saved(_frequent_pairs(relation, least, in_chunks=length < longest))
+        in_chunks = counted.where(F.col("block").isNotNull()).select("chunk", "size", "block")
         heads = phrases.select(F.col("number").alias("head"), "lang", F.col("words").alias("_words"), F.col("heads").alias("_heads"))
         tails = phrases.select(F.col("number").alias("tail"), F.element_at("words", -1).alias("_last"), F.col("tails").alias("_tails"))
         longer = (
-            _frequent_pairs(relation, least)
+            counted.where(F.col("block").isNull())
             .join(small_or_shuffled(heads, BROADCAST_PHRASES), "head")
             .join(small_or_shuffled(tails, BROADCAST_PHRASES), "tail")
             .select(
-                "lang", "head", "tail", "a",
+                "lang", "head", "tail", "a", "number",
                 F.concat("_words", F.array("_last")).alias("words"),
                 F.concat("_heads", one).alias("heads"),
                 F.concat(one, "_tails").alias("tails"),
             )
         )
-        longer = saved(longer.withColumn("number", F.monotonically_increasing_id()))
+        longer = saved(longer)
         if length > 2:
             results.append(_uncovered(phrases, longer, covered_percent).withColumn("cut", _lowest_cut(length - 1)))
         phrases = longer

@@ -1,6 +1,8 @@
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from revertscope.llm import phrases
@@ -57,3 +59,22 @@ def test_phrases_of_long_texts_and_empty_tables(spark):
     found = {r.phrase: r.a for r in mine_phrases(spark.createDataFrame([("en", text)], "lang string, text string")).collect()}
     assert found == {"round and round round": 49_999, "and round round and": 49_999, "round round and round": 49_999}
     assert mine_phrases(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_each_chunk_learns_its_frequent_pairs_where_they_are_counted(spark):
+    """A chunk's pairs are dealt to several parts; what is frequent comes back with the number it has everywhere."""
+    chunks = {1: [(5, 6, 1), (5, 8, 1), (7, 5, 2)], 2: [(5, 7, 1), (5, 8, 1), (7, 5, 1)], 3: [(6, 6, 1)]}
+    rows, pair_at = [], {}
+    for chunk, pairs in chunks.items():
+        places, groups = phrases._dealt_pairs(*np.array(pairs).T, parts=3)
+        pair_at |= {(chunk, place): pair[:2] for place, pair in zip(places.tolist(), pairs, strict=True)}
+        rows.append((chunk, [tuple(g.values()) for g in groups.to_pylist()[0]]))
+    relation = spark.createDataFrame(rows, "chunk long, groups array<struct<part: long, first: long, size: long, block: binary>>")
+    found = phrases._frequent_pairs(relation, 2, in_chunks=True).toArrow().to_pylist()
+    pairs = {r["number"]: (r["head"], r["tail"], r["a"]) for r in found if r["block"] is None}
+    assert sorted(pairs.values()) == [(5, 8, 2), (7, 5, 3)]
+    told = []
+    for r in (r for r in found if r["block"] is not None):
+        codes, numbers = phrases._opened(pa.array([r["size"]]), pa.array([r["block"]]), 2).tolist()
+        told += [(r["chunk"], pair_at[r["chunk"], code], pairs[number][:2]) for code, number in zip(codes, numbers, strict=True)]
+    assert sorted(told) == [(c, pair, pair) for c in (1, 2) for pair in ((5, 8), (7, 5))]
