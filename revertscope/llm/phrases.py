@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revertscope.llm.frames import saved, slices, small_or_shuffled, utf8
+from revertscope.llm.frames import discard, saved, slices, small_or_shuffled, utf8
 
 #: Characters that end a piece; no phrase reaches across them.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -259,7 +259,7 @@ def mine_phrases(
         texts.mapInArrow(_word_relation, "chunk long, lang string, places long, codes binary, groups array<struct<word: string, n: bigint>>"), "zstd", CHUNKS_PER_FILE
     )
     totals = relation.select("lang", F.aggregate("groups", F.lit(0).cast("long"), lambda n, g: n + g["n"]).alias("n"))
-    totals = totals.groupBy("lang").agg(F.sum("n").alias("n"))
+    totals = saved(totals.groupBy("lang").agg(F.sum("n").alias("n")))
 
     one = F.array("a")
     words = _frequent_words(relation, least).select("lang", "word", "a", F.array("word").alias("words"), one.alias("heads"), one.alias("tails"))
@@ -271,7 +271,8 @@ def mine_phrases(
             partial(_merged_relation, parts=parts),
             "chunk long, places long, codes binary, groups array<struct<part: bigint, first: bigint, size: bigint, block: binary>>",
         )
-        relation = saved(merged, "zstd", CHUNKS_PER_FILE)
+        shorter, relation = relation, saved(merged, "zstd", CHUNKS_PER_FILE)
+        discard(shorter)
         counted = saved(_frequent_pairs(relation, least, in_chunks=length < longest))
         in_chunks = counted.where(F.col("block").isNotNull()).select("chunk", "size", "block")
         heads = phrases.select(F.col("number").alias("head"), "lang", F.col("words").alias("_words"), F.col("heads").alias("_heads"))
@@ -291,6 +292,7 @@ def mine_phrases(
         if length > 2:
             results.append(_uncovered(phrases, longer, covered_percent).withColumn("cut", _lowest_cut(length - 1)))
         phrases = longer
+    discard(relation)
     results.append(phrases.withColumn("cut", _lowest_cut(longest)))
     found = [x.select("lang", F.array_join("words", " ").alias("phrase"), "a", "cut.l", "cut.r", "cut.score") for x in results]
     union = found[0]

@@ -1,4 +1,6 @@
+import os
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -6,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from revertscope.llm import phrases
+from revertscope.llm.frames import saved
 from revertscope.llm.phrases import mine_phrases, top_phrases
 
 CAPITALS = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -78,3 +81,32 @@ def test_each_chunk_learns_its_frequent_pairs_where_they_are_counted(spark):
         codes, numbers = phrases._opened(pa.array([r["size"]]), pa.array([r["block"]]), 2).tolist()
         told += [(r["chunk"], pair_at[r["chunk"], code], pairs[number][:2]) for code, number in zip(codes, numbers, strict=True)]
     assert sorted(told) == [(c, pair, pair) for c in (1, 2) for pair in ((5, 8), (7, 5))]
+
+
+def test_mining_keeps_no_relation(spark, tmp_path):
+    texts = spark.createDataFrame([("en", "salt and pepper. salt and pepper and salt")] * 40, "lang string, text string")
+    kept = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    try:
+        found = mine_phrases(texts, least=30).count()
+    finally:
+        spark.sparkContext.setCheckpointDir(kept)
+    assert found > 0
+    tables = [spark.read.parquet(str(x.parent)).columns for x in tmp_path.rglob("_SUCCESS")]
+    assert tables and not any("codes" in x for x in tables)
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {x for x in files.mkString("\n").split("\n") if "shuffle_" in x}
+
+    before = shuffled()
+    assert saved(spark.range(1_000_000).repartition(3, "id")).count() == 1_000_000
+    for _ in range(100):
+        left = {x for x in shuffled() - before if x.endswith(".data")}
+        # The count above has shuffle files of its own, of one small row for each task.
+        if all(os.path.getsize(x) < 10_000 for x in left if os.path.exists(x)):
+            return
+        time.sleep(0.1)
+    raise AssertionError(left)
